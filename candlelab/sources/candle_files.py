@@ -32,7 +32,10 @@ def read_candle_files(spark: SparkSession, paths: str | Sequence[str], pairs: It
     else:
         files = list(paths)
     raw = spark.read.schema(CANDLE_FILE_SCHEMA).parquet(*files)
-    return raw.select(F.col("_metadata.file_name").alias("source_file"), *CANDLE_FILE_SCHEMA.fieldNames())
+    # A pair written by Spark is a folder BASE-QUOTE.parquet of part files: name the pair by the folder.
+    folder = F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+\.parquet)/[^/]+$", 1)
+    name = F.when(folder != "", folder).otherwise(F.col("_metadata.file_name"))
+    return raw.select(name.alias("source_file"), *CANDLE_FILE_SCHEMA.fieldNames())
 
 
 def pair_of_file(source_file: Column | str) -> Column:
