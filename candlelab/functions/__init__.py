@@ -2,6 +2,7 @@
 
 from candlelab.functions.columns import (
     bands,
+    bucket_start,
     guarded_correlation,
     pattern_label,
     rsi_from_means,
@@ -12,6 +13,7 @@ from candlelab.functions.columns import (
 
 __all__ = [
     "bands",
+    "bucket_start",
     "guarded_correlation",
     "pattern_label",
     "rsi_from_means",

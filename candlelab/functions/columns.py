@@ -79,3 +79,9 @@ def pattern_label(open_: ColumnOrName, high: ColumnOrName, low: ColumnOrName, cl
     hammer = (body <= lower / 2) & (lower >= ratio * body) & (upper <= body)
     star = (body <= upper / 2) & (upper >= ratio * body) & (lower <= body)
     return F.when(hammer, F.lit("Hammer")).when(star, F.lit("Shooting Star")).otherwise(F.lit("None"))
+
+
+def bucket_start(ts: ColumnOrName, seconds: int) -> Column:
+    """Start of the epoch-aligned bucket of ``seconds`` holding ``ts`` (a tumbling window's start)."""
+    step = F.lit(int(seconds) * 1_000_000)
+    return F.timestamp_micros(F.floor(F.unix_micros(_col(ts)) / step) * step)
