@@ -38,6 +38,17 @@ def with_parsed_json(df: DataFrame, text: Column, alias: str = "_v") -> DataFram
     return df.select("*", F.explode(F.array(F.try_parse_json(text))).alias(alias))
 
 
+def with_evaluated(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add ``columns``, each computed exactly once per row.
+
+    The expressions run inside a one-row ``inline`` generator, so later filters
+    and projections read the results instead of inlining (and re-running) the
+    expressions, which is what happens to ordinary projected columns.
+    """
+    row = F.struct(*[c.alias(n) for n, c in columns.items()])
+    return df.select("*", F.inline(F.array(row)))
+
+
 def json_type(v: Column, path: str) -> Column:
     """JSON type name at ``path`` of a variant (``BIGINT``, ``DECIMAL(p,s)``, ``STRING``, ``VOID`` for null...)."""
     return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
@@ -75,19 +86,28 @@ def parse_feed(messages: DataFrame) -> DataFrame:
     )
     for key, _ in FEED_KLINE_FIELDS:
         ok = ok & _number_or_decimal_text(v, f"$.data.k.{key}")
-    rows = rows.withColumn("accepted", ok)
-
-    def field(path: str, typ: str) -> Column:
-        return F.when(F.col("accepted"), F.try_variant_get(v, path, typ))
+    raw = {
+        "_accepted": ok,
+        "_symbol": F.try_variant_get(v, "$.data.s", "string"),
+        "_event_ms": F.try_variant_get(v, "$.data.E", "bigint"),
+        "_open_ms": F.try_variant_get(v, "$.data.k.t", "bigint"),
+        **{f"_{name}": F.try_variant_get(v, f"$.data.k.{key}", "double") for key, name in FEED_KLINE_FIELDS},
+        "_number_of_trades": F.try_variant_get(v, "$.data.k.n", "bigint"),
+    }
+    rows = with_evaluated(rows, raw)
+    accepted = F.col("_accepted")
+
+    def field(name: str) -> Column:
+        return F.when(accepted, F.col(f"_{name}")).alias(name)
 
     return rows.select(
         *messages.columns,
-        "accepted",
-        field("$.data.s", "string").alias("symbol"),
-        field("$.data.E", "bigint").alias("event_ms"),
-        field("$.data.k.t", "bigint").alias("open_ms"),
-        *[field(f"$.data.k.{key}", "double").alias(name) for key, name in FEED_KLINE_FIELDS],
-        field("$.data.k.n", "bigint").alias("number_of_trades"),
+        accepted.alias("accepted"),
+        field("symbol"),
+        field("event_ms"),
+        field("open_ms"),
+        *[field(name) for _, name in FEED_KLINE_FIELDS],
+        field("number_of_trades"),
     )
 
 
