@@ -99,19 +99,21 @@ def start_taker_surges(
     )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        # The batch is written once and everything else reads the written rows,
+        # so the stateful aggregation behind ``batch`` runs once per micro-batch.
         spark = batch.sparkSession
-        write_batch(batch, histogram_path, batch_id, partition_by=("window_day",))
-        changed = batch.select("window_day", "window_start").distinct().checkpoint()
+        # One writer per day folder: a replay touching many days writes one file per day, not per task and day.
+        write_batch(batch.repartition("window_day"), histogram_path, batch_id, partition_by=("window_day",))
+        stored = spark.read.parquet(histogram_path)
+        changed = stored.where(F.col("batch_id") == batch_id).select("window_day", "window_start").distinct()
         if changed.isEmpty():
             return
-        stored = spark.read.parquet(histogram_path).where(F.col("batch_id") <= batch_id)
         # Joining on the partition column lets dynamic partition pruning skip untouched days.
-        stored = stored.join(bounded_broadcast(changed), ["window_day", "window_start"])
-        current = stored.groupBy("window_start", "window_end", "value").agg(
+        history = stored.where(F.col("batch_id") <= batch_id).join(bounded_broadcast(changed), ["window_day", "window_start"])
+        current = history.groupBy("window_start", "window_end", "value").agg(
             F.max_by("copies", "batch_id").alias("copies")
         )
-        surges = surges_from_histogram(current)
-        write_batch(surges, table_path, batch_id)
+        write_batch(surges_from_histogram(current), table_path, batch_id)
 
     return write_stream_table(hist, table_path, checkpoint, "update", trigger, on_batch=on_batch)
 
