@@ -62,8 +62,13 @@ def clean_candles(raw: DataFrame) -> DataFrame:
     before the shuffle, so a file full of copies does not overload one task.
     Prices and volumes widen to double, the trade count to bigint.
     """
-    rows = tag_pairs(raw) if "pair_id" not in raw.columns else raw
-    rows = rows.where(F.col("open_time").isNotNull()).select(
+    # The NULL filters on the keys (and on the day derived from open_time) are the
+    # ones joins downstream would infer; stating them here gives every branch of
+    # a plan the same subtree, so Spark runs this aggregate once and reuses it.
+    rows = raw.where(F.col("source_file").isNotNull()) if "source_file" in raw.columns else raw
+    rows = tag_pairs(rows) if "pair_id" not in rows.columns else rows
+    keyed = F.col("open_time").isNotNull() & F.col("pair_id").isNotNull() & utc_date("open_time").isNotNull()
+    rows = rows.where(keyed).select(
         "pair_id", "open_time", *[_typed(c).alias(c) for c in MEASURE_COLUMNS]
     )
     aggs = [F.count(F.lit(1)).alias("_rows")]
