@@ -58,14 +58,14 @@ def refresh_tables(raw: DataFrame, store: TableStore, run_id: str | None = None)
 
     The minute table is written first and every later table is computed from
     the stored copy, so the deduplicating shuffle runs once and each later job
-    starts from a short lineage. The daily rollup is computed once for both
-    daily tables.
+    starts from a short lineage. Each daily table is one partially aggregated
+    pass over the stored minute table; indicators and correlations start from
+    the stored daily table.
     """
     run_id = run_id or new_run_id()
     minute = load_minute_candles(raw, store, run_id)
-    rollup = rollups.daily_rollup(minute).checkpoint()
-    daily = store.replace(rollup.select(*rollups.DAILY_CANDLE_COLUMNS), DAILY_TABLE, run_id)
-    activity = store.replace(rollup.select(*rollups.ACTIVITY_COLUMNS), ACTIVITY_TABLE, run_id)
+    daily = store.replace(rollups.daily_candles(minute), DAILY_TABLE, run_id)
+    activity = store.replace(rollups.daily_activity(minute), ACTIVITY_TABLE, run_id)
     ind = store.replace(indicators.technical_indicators(minute, daily), INDICATOR_TABLE, run_id)
     corr = store.replace(
         correlation.monthly_correlation(
