@@ -105,6 +105,11 @@ def run_candle_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return candle_files.candle_key_conflicts(candle_rows(spark, data_dir))
 
 
+def run_candle_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes present, missing and the longest gap for every pair-day of clean candles."""
+    return candle_files.candle_coverage(candles(spark, data_dir))
+
+
 def run_candle_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, rows without time, repeats, conflicting minutes and time range per candle file."""
     return candle_files.candle_file_summary(candle_rows(spark, data_dir))

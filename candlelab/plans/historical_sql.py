@@ -394,3 +394,14 @@ SELECT pair_id, CAST(rank AS INTEGER) AS rank, date, avg_rsi
 FROM (SELECT *, row_number() OVER (PARTITION BY pair_id ORDER BY avg_rsi, date) AS rank
       FROM """ + _PERIODS.format(extra="") + """)
 WHERE rank <= 5"""
+
+CANDLE_COVERAGE_SQL = _with(CANDLES_CTE) + """
+, minutes AS (
+    SELECT pair_id, CAST(timezone('UTC', open_time) AS DATE) AS date,
+           CAST((epoch(timezone('UTC', open_time)) - epoch(CAST(CAST(timezone('UTC', open_time) AS DATE) AS TIMESTAMP))) / 60 AS INTEGER) AS m
+    FROM candles
+)
+SELECT pair_id, date, count(*) AS minutes_present, 1440 - count(*) AS minutes_missing,
+       greatest(max(gap), 1439 - max(m)) AS longest_gap_minutes
+FROM (SELECT *, m - coalesce(lag(m) OVER (PARTITION BY pair_id, date ORDER BY m), -1) - 1 AS gap FROM minutes)
+GROUP BY pair_id, date"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlelab.functions import utc_date
@@ -124,3 +124,33 @@ def candle_file_summary(raw: DataFrame) -> DataFrame:
         "first_open_time",
         "last_open_time",
     )
+
+
+def candle_coverage(candles: DataFrame) -> DataFrame:
+    """Per pair and UTC day: minutes present out of 1,440, minutes missing, and the longest run of missing minutes.
+
+    Gaps are measured inside the day, from midnight to the first candle, between
+    consecutive candles, and from the last candle to the end of the day. The
+    window runs on ``(pair_id, date)``, at most 1,440 rows.
+    """
+    rows = with_date(candles.select("pair_id", "open_time"))
+    minute_of_day = (
+        (F.unix_seconds("open_time") - F.unix_seconds(F.to_timestamp(F.col("date")))) / 60
+    ).cast("int")
+    rows = rows.withColumn("_m", minute_of_day)
+    in_day = Window.partitionBy("pair_id", "date").orderBy("_m")
+    gap_before = F.col("_m") - F.coalesce(F.lag("_m").over(in_day), F.lit(-1)) - 1
+    rows = rows.withColumn("_gap", gap_before)
+    per_day = rows.groupBy("pair_id", "date").agg(
+        F.count(F.lit(1)).alias("minutes_present"),
+        F.max("_gap").alias("_inner_gap"),
+        F.max("_m").alias("_last"),
+    )
+    trailing = F.lit(1439) - F.col("_last")
+    return per_day.select(
+        "pair_id",
+        "date",
+        F.col("minutes_present").cast("bigint").alias("minutes_present"),
+        (F.lit(1440) - F.col("minutes_present")).cast("bigint").alias("minutes_missing"),
+        F.greatest(F.col("_inner_gap"), trailing).cast("bigint").alias("longest_gap_minutes"),
+    )

@@ -83,3 +83,14 @@ def test_conflicts_and_summary(spark):
     s = candle_file_summary(raw).collect()[0]
     assert (s.row_count, s.null_open_time_rows, s.repeated_rows, s.conflicting_minutes) == (6, 1, 2, 1)
     assert norm(s.first_open_time) == norm(t) and norm(s.last_open_time) == norm(t + dt.timedelta(minutes=1))
+
+
+def test_candle_coverage_counts_gaps_inside_the_day(spark):
+    from candlelab.sources.candle_files import candle_coverage
+
+    t = utc(2024, 1, 1, 0, 0)
+    rows = [(t + dt.timedelta(minutes=m), 1.0, 1.0, 1.0, 1.0, 1.0) for m in (0, 1, 5, 1439)]
+    cov = candle_coverage(clean_candles(candle_rows(spark, rows))).collect()[0]
+    assert (cov.minutes_present, cov.minutes_missing, cov.longest_gap_minutes) == (4, 1436, 1433)
+    late = candle_coverage(clean_candles(candle_rows(spark, [(t + dt.timedelta(minutes=600), 1.0, 1.0, 1.0, 1.0, 1.0)]))).collect()[0]
+    assert late.longest_gap_minutes == 839
