@@ -24,6 +24,18 @@ def _by_pair_day():
     return Window.partitionBy("pair_id").orderBy("date")
 
 
+def simple_returns(df: DataFrame, price: str = "daily_close", order_by: str = "date", key: str = "pair_id") -> DataFrame:
+    """Add ``previous_<price>`` and ``simple_return`` of ``price`` against the key's previous row by ``order_by``.
+
+    The window holds a key's whole series, so use it at day grain or coarser;
+    minute candles go through ``minute_returns``, which splits the work by day.
+    """
+    prev = F.lag(price).over(Window.partitionBy(key).orderBy(order_by))
+    return df.withColumn(f"previous_{price}", prev).withColumn(
+        "simple_return", simple_return(F.col(price), F.col(f"previous_{price}"))
+    )
+
+
 def daily_returns(daily: DataFrame) -> DataFrame:
     """Return of each daily close against the pair's previous trading day."""
     prev = F.lag("daily_close").over(_by_pair_day())

@@ -62,3 +62,24 @@ class TableStore:
     def replace(self, df: DataFrame, name: str, run_id: str | None = None, sort_by: tuple[str, ...] = ()) -> DataFrame:
         """Overwrite the table with ``df`` and return the table as now stored."""
         return self.spark.read.parquet(self.write(df, name, run_id, sort_by))
+
+
+def register_views(store: TableStore, names: list[str] | None = None) -> list[str]:
+    """Expose the current snapshot of each stored table as a temporary view for ``spark.sql``.
+
+    Analysts can then query ``daily_candlesticks``, ``technical_indicators`` and
+    the rest by name. Returns the names registered; tables never written are skipped.
+    """
+    registered = []
+    for name in names or _table_names(store):
+        if store.exists(name):
+            store.read(name).createOrReplaceTempView(name)
+            registered.append(name)
+    return registered
+
+
+def _table_names(store: TableStore) -> list[str]:
+    p, fs = store._fs(store.root)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory() and not s.getPath().getName().startswith("_"))

@@ -89,3 +89,14 @@ def test_minute_returns_use_previous_trading_day(spark):
     r = indicators.minute_returns(clean_candles(candle_rows(spark, rows))).orderBy("open_time").collect()
     assert [x.previous_close for x in r] == [None, 10.0, 12.0]
     assert [x.simple_return for x in r] == [None, pytest.approx(0.2), pytest.approx(-0.5)]
+
+
+def test_generic_simple_returns_and_price_matrix(spark):
+    from candlelab.operators import correlation
+
+    daily = daily_closes(spark, [10.0, 0.0, 5.0])
+    r = indicators.simple_returns(daily).orderBy("date").collect()
+    assert [x.simple_return for x in r] == [None, -1.0, None]
+    m = correlation.price_matrix(daily.unionByName(daily_closes(spark, [1.0], pair="B-USDT")), ["A-USDT", "B-USDT"])
+    rows = {x.date.day: (x["A-USDT"], x["B-USDT"]) for x in m.collect()}
+    assert rows == {1: (10.0, 1.0), 2: (0.0, None), 3: (5.0, None)}

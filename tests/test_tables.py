@@ -42,3 +42,12 @@ def test_merge_upserts_and_is_idempotent(spark, tmp_path):
     twice = sorted((r.open_time, r.close) for r in merge_into_minute_table(second, store).collect())
     assert twice == once
     assert len(store.snapshots(MINUTE_TABLE)) == 3
+
+
+def test_register_views_for_sql(spark, tmp_path):
+    from candlelab.sources.tables import register_views
+
+    store = TableStore(spark, str(tmp_path))
+    store.replace(spark.createDataFrame([("BTC-USDT", 1.0)], "pair_id string, daily_close double"), "daily_candlesticks")
+    assert register_views(store) == ["daily_candlesticks"]
+    assert spark.sql("SELECT count(*) AS n FROM daily_candlesticks").collect()[0].n == 1
