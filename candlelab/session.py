@@ -86,3 +86,15 @@ def new_run_id() -> str:
     """A sortable, unique id for one run: UTC time to the microsecond plus a random tail."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def materialize(df, label: str):
+    """Write ``df`` once under the shared checkpoint folder and return it read back.
+
+    Cuts the lineage like a reliable checkpoint, but computes ``df`` only once
+    (``DataFrame.checkpoint`` runs an unpersisted plan a second time to save it).
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/materialized/{label}-{new_run_id()}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
