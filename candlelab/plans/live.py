@@ -223,9 +223,15 @@ def run_stream_taker_surges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_refresh(spark: SparkSession, data_dir: str, run: LiveRun) -> DataFrame:
-    """Run both live window jobs until caught up and report each table's current and stored rows."""
-    stats = stream_statistics(spark, data_dir, run)
-    turnover = stream_turnover(spark, data_dir, run)
+    """Run both live window jobs side by side until caught up; report each table's current and stored rows."""
+    stats_path, turnover_path = run.table(jobs.STATISTICS_TABLE), run.table(jobs.TURNOVER_TABLE)
+    queries = [
+        jobs.start_window_statistics(topic_stream(spark, data_dir), stats_path, run.checkpoint("statistics"), trigger="available_now"),
+        jobs.start_window_turnover(topic_stream(spark, data_dir), turnover_path, run.checkpoint("turnover"), trigger="available_now"),
+    ]
+    for q in queries:
+        _drain(q)
+    stats, turnover = spark.read.parquet(stats_path), spark.read.parquet(turnover_path)
     return table_status(stats, ["window_start", "pair_id"]).select(
         F.lit(jobs.STATISTICS_TABLE).alias("table_name"), "current_rows", "stored_rows"
     ).unionByName(
