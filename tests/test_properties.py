@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -62,8 +63,19 @@ def test_watermark_model_matches_a_real_stream(spark, tmp_path):
     for r in rows:
         b = r[5].replace(second=0, microsecond=0)
         by_batch.setdefault(b - dt.timedelta(minutes=b.minute % 5), []).append(r)
-    for i, b in enumerate(sorted(by_batch)):
-        spark.createDataFrame(by_batch[b], KAFKA_RECORD_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "src" / f"b={i:06d}"))
+    # An idle trigger after a batch becomes an empty file: the no-data batch Spark runs there.
+    step = dt.timedelta(minutes=5)
+    files, starts = [], sorted(by_batch)
+    for k, b in enumerate(starts):
+        files.append(by_batch[b])
+        if k + 1 < len(starts) and starts[k + 1] != b + step:
+            files.append([])
+    for i, batch_rows in enumerate(files):
+        folder = tmp_path / "src" / f"b={i:06d}"
+        spark.createDataFrame(batch_rows, KAFKA_RECORD_SCHEMA).coalesce(1).write.parquet(str(folder))
+        # The file source replays files in modification-time order; make that the arrival order.
+        for f in folder.glob("*.parquet"):
+            os.utime(f, (1_700_000_000 + i, 1_700_000_000 + i))
     stream = read_candle_stream(spark, source="parquet", path=str(tmp_path / "src"), maxFilesPerTrigger="1", recursiveFileLookup="true")
     out = str(tmp_path / "out")
     jobs.start_window_turnover(stream, out, str(tmp_path / "ck"), trigger="available_now").awaitTermination()
