@@ -48,14 +48,18 @@ def yearly_turnover_by_quote(activity: DataFrame) -> DataFrame:
 
 
 def volume_trend(activity: DataFrame, rows: int = 30) -> DataFrame:
-    """Trailing mean of daily volume over ``rows`` rows, and whether it rose from the previous row."""
+    """Trailing mean of daily volume over ``rows`` rows, and whether it rose from the previous row.
+
+    One row per pair-day, left unsorted: the window already groups each pair's
+    days in date order, and a global sort would add a shuffle of every row.
+    """
     w = Window.partitionBy("pair_id").orderBy("date")
     mean = F.avg("total_trade_volume").over(w.rowsBetween(1 - rows, 0))
     out = activity.select("pair_id", "date", "total_trade_volume", mean.alias("moving_avg_volume"))
     rising = F.col("moving_avg_volume") > F.lag("moving_avg_volume").over(w)
     return out.withColumn(
         "volume_trend", F.when(rising, F.lit("Increasing")).otherwise(F.lit("Not Increasing"))
-    ).orderBy("pair_id", "date")
+    )
 
 
 def _next_in_order(rows: DataFrame, value: str, alias: str) -> DataFrame:
@@ -162,10 +166,9 @@ def busy_days(activity: DataFrame, pair: str | None = "BTC-USDT", factor: float
 def busy_day_counts(activity: DataFrame, pair: str | None = "BTC-USDT", factor: float = 2.0) -> DataFrame:
     """Per month, how many days had more than ``factor`` times the month's mean daily trade count."""
     rows = activity if pair is None else activity.where(F.col("pair_id") == pair)
-    monthly = rows.groupBy("pair_id", _month_start().alias("_month")).agg(
-        F.avg("total_num_trades").alias("_avg")
-    )
-    rows = rows.withColumn("_month", _month_start()).join(monthly, ["pair_id", "_month"])
+    rows = rows.withColumn("_month", _month_start())
+    # The window and the count share the (pair_id, month) partitioning: one shuffle.
+    rows = rows.withColumn("_avg", F.avg("total_num_trades").over(Window.partitionBy("pair_id", "_month")))
     return rows.groupBy("pair_id", "_month").agg(
         F.count_if(F.col("total_num_trades") > F.lit(float(factor)) * F.col("_avg")).alias("busy_day_count")
     ).select("pair_id", F.year("_month").alias("year"), F.month("_month").alias("month"), "busy_day_count")
