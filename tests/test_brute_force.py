@@ -144,3 +144,47 @@ def test_watermark_drops_match_a_replay(spark):
     )
     got = {r.offset for r in windows.watermark_drops(df).collect()}
     assert got == expected and expected
+
+
+def _pearson(xs, ys):
+    n = len(xs)
+    mx, my = sum(xs) / n, sum(ys) / n
+    sxy = sum((a - mx) * (b - my) for a, b in zip(xs, ys))
+    sxx = sum((a - mx) ** 2 for a in xs)
+    syy = sum((b - my) ** 2 for b in ys)
+    return sxy / (sxx * syy) ** 0.5
+
+
+def test_monthly_correlation_blocks_match_python(spark):
+    from candlelab.operators import correlation
+
+    rng = random.Random(5)
+    pairs = [f"P{i:02d}-USDT" for i in range(12)]
+    rows = []
+    for pair in pairs:
+        flat = pair in ("P03-USDT", "P07-USDT")
+        for day in range(1, 60):
+            if rng.random() < 0.3:
+                continue  # missing day
+            value = 5.0 if flat else round(rng.uniform(1, 100), 2)
+            rows.append((pair, dt.date(2021, 1, 1) + dt.timedelta(days=day), value))
+    daily = spark.createDataFrame(rows, "pair_id string, date date, daily_average double")
+    series: dict = {}
+    for pair, d, v in rows:
+        series.setdefault((d.year, d.month, pair), {})[d] = v
+    expected = {}
+    for (y, m, p) in series:
+        for q in pairs:
+            if q <= p or (y, m, q) not in series:
+                continue
+            common = sorted(set(series[(y, m, p)]) & set(series[(y, m, q)]))
+            xs = [series[(y, m, p)][d] for d in common]
+            ys = [series[(y, m, q)][d] for d in common]
+            if len(common) >= 2 and len(set(xs)) > 1 and len(set(ys)) > 1:
+                expected[(y, m, p, q)] = _pearson(xs, ys)
+    for blocks in (1, 4):
+        got = {(r.year, r.month, r.pair_id1, r.pair_id2): r.correlation for r in correlation.monthly_correlation(daily, blocks=blocks).collect()}
+        assert got.keys() == expected.keys()
+        assert all(abs(got[k] - expected[k]) < 1e-9 for k in got)
+    ordered = correlation.monthly_correlation(daily, pairs=["P05-USDT", "P01-USDT"], blocks=3).collect()
+    assert {(r.pair_id1, r.pair_id2) for r in ordered} == {("P05-USDT", "P01-USDT")}
