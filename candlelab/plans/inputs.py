@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlelab.schema import TAGGED_CANDLE_SCHEMA
 from candlelab.session import use_utc
 from candlelab.sources.candle_files import clean_candles
 
@@ -28,7 +29,9 @@ def candle_rows(
     ``pairs`` becomes a filter on the file name and ``since`` one on
     ``open_time``; both are pushed into the Parquet scan.
     """
-    raw = table(spark, data_dir, "candle_files")
+    use_utc(spark)
+    # The concatenated candle files carry the declared file schema plus the file name.
+    raw = spark.read.schema(TAGGED_CANDLE_SCHEMA).parquet(f"{data_dir.rstrip('/')}/candle_files.parquet")
     if pairs is not None:
         raw = raw.where(F.col("source_file").isin([f"{p}.parquet" for p in pairs]))
     if since is not None:

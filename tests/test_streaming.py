@@ -99,3 +99,26 @@ def test_price_alert_restart_emits_nothing_twice(spark, tmp_path):
     for _ in range(2):
         jobs.start_price_alerts(_stream(spark, src), out, ck, trigger="available_now").awaitTermination()
     assert spark.read.parquet(out).count() == 1
+
+
+def test_producer_restart_neither_loses_nor_repeats(spark, tmp_path):
+    from candlelab.schema import FEED_MESSAGE_SCHEMA
+
+    def envelope(symbol, e):
+        k = {"t": 1704067200000, "o": "1.0", "h": "1.0", "l": "1.0", "c": "1.0", "v": "1.0", "n": 1, "q": "1.0", "V": "1.0", "Q": "1.0"}
+        return json.dumps({"data": {"E": e, "s": symbol, "k": k}})
+
+    src = tmp_path / "feed"
+    registry = spark.createDataFrame([("BTCUSDT", "btc-usdt")], "symbol string, topic string")
+    first = [(0, BASE, envelope("BTCUSDT", 1)), (1, BASE, "cut {"), (2, BASE, envelope("FOOUSDT", 2))]
+    spark.createDataFrame(first, FEED_MESSAGE_SCHEMA).coalesce(1).write.parquet(str(src / "a"))
+
+    def run():
+        stream = spark.readStream.schema(FEED_MESSAGE_SCHEMA).option("recursiveFileLookup", "true").parquet(str(src))
+        jobs.start_feed_producer(stream, registry, str(tmp_path / "ck"), str(tmp_path / "out")).awaitTermination()
+        return sorted((r.capture_seq, r.topic, r.key) for r in spark.read.parquet(str(tmp_path / "out")).collect())
+
+    assert run() == [(0, "btc-usdt", "1"), (2, "btc-usdt", "2")]
+    assert run() == [(0, "btc-usdt", "1"), (2, "btc-usdt", "2")]
+    spark.createDataFrame([(3, BASE, envelope("BTCUSDT", 3))], FEED_MESSAGE_SCHEMA).coalesce(1).write.parquet(str(src / "b"))
+    assert run() == [(0, "btc-usdt", "1"), (2, "btc-usdt", "2"), (3, "btc-usdt", "3")]

@@ -51,3 +51,16 @@ def test_register_views_for_sql(spark, tmp_path):
     store.replace(spark.createDataFrame([("BTC-USDT", 1.0)], "pair_id string, daily_close double"), "daily_candlesticks")
     assert register_views(store) == ["daily_candlesticks"]
     assert spark.sql("SELECT count(*) AS n FROM daily_candlesticks").collect()[0].n == 1
+
+
+def test_batch_refresh_replaces_tables(spark, data_root, tmp_path):
+    from candlelab.plans.historical import refresh_tables, table_sizes
+    from candlelab.plans.inputs import candle_rows
+
+    store = TableStore(spark, str(tmp_path))
+    raw = candle_rows(spark, f"{data_root}/sf0.001")
+    first = {r.table_name: r.row_count for r in table_sizes(refresh_tables(raw, store)).collect()}
+    second = {r.table_name: r.row_count for r in table_sizes(refresh_tables(raw, store)).collect()}
+    assert first == second and len(first) == 5 and first["minute_candlesticks"] > 0
+    assert all(store.read(name).count() == n for name, n in second.items())
+    assert all(len(store.snapshots(name)) == 2 for name in second)
