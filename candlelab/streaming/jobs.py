@@ -35,10 +35,17 @@ def start_window_statistics(
     size: str = "5 minutes",
     delay: str = "10 minutes",
     trigger: str = "5 minutes",
+    latest_only: bool = False,
 ) -> StreamingQuery:
-    """Per pair and window statistics, bands and trend, appended per batch in update mode."""
-    stats = windows.window_statistics(_decoded(records, delay), size)
-    return write_stream_table(stats, table_path, checkpoint, "update", trigger, name=None)
+    """Per pair and window statistics, bands and trend, appended per batch.
+
+    Every message counts and changed windows are appended in update mode. With
+    ``latest_only`` the job first keeps the newest update of each pair-minute;
+    that chain of two aggregations runs in append mode, so each window is
+    written once, when the watermark has passed it.
+    """
+    stats = windows.window_statistics(_decoded(records, delay), size, latest_only=latest_only)
+    return write_stream_table(stats, table_path, checkpoint, "append" if latest_only else "update", trigger)
 
 
 def start_window_turnover(

@@ -122,3 +122,20 @@ def test_producer_restart_neither_loses_nor_repeats(spark, tmp_path):
     assert run() == [(0, "btc-usdt", "1"), (2, "btc-usdt", "2")]
     spark.createDataFrame([(3, BASE, envelope("BTCUSDT", 3))], FEED_MESSAGE_SCHEMA).coalesce(1).write.parquet(str(src / "b"))
     assert run() == [(0, "btc-usdt", "1"), (2, "btc-usdt", "2"), (3, "btc-usdt", "3")]
+
+
+def test_latest_only_statistics_stream_in_append_mode(spark, tmp_path):
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    batches = [
+        [_record(0, 0, 10.0, second=1), _record(1, 0, 12.0, second=30), _record(2, 1, 11.0)],
+        [_record(3, 6, 20.0), _record(4, 7, 21.0)],
+        [_record(5, 30, 5.0)],  # moves the watermark past the first two windows
+    ]
+    _write_files(spark, src, batches)
+    jobs.start_window_statistics(_stream(spark, src), out, ck, trigger="available_now", latest_only=True).awaitTermination()
+    streamed = spark.read.parquet(out).drop("batch_id")
+    batch = windows.window_statistics(decode_candles(spark.read.parquet(src).drop("batch")), latest_only=True)
+    got = sorted(map(tuple, streamed.select(*batch.columns).collect()))
+    want = sorted(map(tuple, batch.collect()))
+    assert len(got) == 2 and set(got) <= set(want)
+    assert spark.read.parquet(out).groupBy("window_start", "pair_id").count().where("count > 1").count() == 0
