@@ -3,17 +3,46 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
-from candlelab.schema import MINUTE_COLUMNS
+from candlelab.schema import MEASURE_COLUMNS, MINUTE_COLUMNS
 from candlelab.sources.candle_files import clean_candles
 from candlelab.sources.tables import TableStore
 
 MINUTE_TABLE = "minute_candlesticks"
 
 
+def _stored_layout(candles: DataFrame) -> DataFrame:
+    # Folders by pair and year: a pair-year holds at most 527,040 minutes, one file each,
+    # and readers of one pair or one year skip the other folders.
+    return candles.withColumn("year", F.year("open_time"))
+
+
+# Stored columns, folder columns included; pair ids stay text whatever they look like.
+STORED_SCHEMA = StructType(
+    [
+        StructField("open_time", TimestampType()),
+        *[StructField(c, LongType() if c == "number_of_trades" else DoubleType()) for c in MEASURE_COLUMNS],
+        StructField("pair_id", StringType()),
+        StructField("year", IntegerType()),
+    ]
+)
+
+
+def _write(candles: DataFrame, store: TableStore, run_id: str | None) -> DataFrame:
+    path = store.write(_stored_layout(candles), MINUTE_TABLE, run_id, sort_by=("open_time",), partition_by=("pair_id", "year"))
+    return store.read_path(path, STORED_SCHEMA).select(*MINUTE_COLUMNS)
+
+
+def read_minute_table(store: TableStore) -> DataFrame:
+    """The stored minute table with its table columns (the ``year`` folder column dropped)."""
+    return store.read(MINUTE_TABLE, STORED_SCHEMA).select(*MINUTE_COLUMNS)
+
+
 def load_minute_candles(raw: DataFrame, store: TableStore, run_id: str | None = None) -> DataFrame:
     """Clean the raw rows and overwrite the minute table with them."""
-    return store.replace(clean_candles(raw), MINUTE_TABLE, run_id, sort_by=("pair_id", "open_time"))
+    return _write(clean_candles(raw), store, run_id)
 
 
 def merge_minute_candles(current: DataFrame, batch_raw: DataFrame) -> DataFrame:
@@ -31,6 +60,5 @@ def merge_minute_candles(current: DataFrame, batch_raw: DataFrame) -> DataFrame:
 
 def merge_into_minute_table(batch_raw: DataFrame, store: TableStore, run_id: str | None = None) -> DataFrame:
     """Merge a batch into the stored minute table and store the result as its new snapshot."""
-    merged = merge_minute_candles(store.read(MINUTE_TABLE), batch_raw)
-    return store.replace(merged, MINUTE_TABLE, run_id, sort_by=("pair_id", "open_time"))
+    return _write(merge_minute_candles(read_minute_table(store), batch_raw), store, run_id)
 

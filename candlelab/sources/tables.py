@@ -11,6 +11,7 @@ Nothing is deleted; older snapshots stay until an operator removes them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from candlelab.session import new_run_id, table_root
 
@@ -49,19 +50,44 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return bool(self.snapshots(name))
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.current_path(name))
-
-    def write(self, df: DataFrame, name: str, run_id: str | None = None, sort_by: tuple[str, ...] = ()) -> str:
-        """Write ``df`` as a new snapshot of ``name`` and return its path; readers switch once it finishes."""
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        return self.read_path(self.current_path(name), schema)
+
+    def read_path(self, path: str, schema: StructType | None = None) -> DataFrame:
+        """Read a snapshot; a ``schema`` also fixes the types of folder columns instead of inferring them."""
+        reader = self.spark.read.option("basePath", path)
+        return (reader.schema(schema) if schema is not None else reader).parquet(path)
+
+    def write(
+        self,
+        df: DataFrame,
+        name: str,
+        run_id: str | None = None,
+        sort_by: tuple[str, ...] = (),
+        partition_by: tuple[str, ...] = (),
+    ) -> str:
+        """Write ``df`` as a new snapshot of ``name`` and return its path; readers switch once it finishes.
+
+        With ``partition_by`` the snapshot is laid out in folders by those columns,
+        one writer per folder, so readers filtering on them skip whole folders.
+        """
         path = f"{self.root}/{name}/snapshot={run_id or new_run_id()}"
-        out = df.sortWithinPartitions(*sort_by) if sort_by else df
-        out.write.mode("errorifexists").parquet(path)
+        out = df.repartition(*partition_by) if partition_by else df
+        out = out.sortWithinPartitions(*sort_by) if sort_by else out
+        out.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
         return path
 
-    def replace(self, df: DataFrame, name: str, run_id: str | None = None, sort_by: tuple[str, ...] = ()) -> DataFrame:
-        """Overwrite the table with ``df`` and return the table as now stored."""
-        return self.spark.read.parquet(self.write(df, name, run_id, sort_by))
+    def replace(
+        self,
+        df: DataFrame,
+        name: str,
+        run_id: str | None = None,
+        sort_by: tuple[str, ...] = (),
+        partition_by: tuple[str, ...] = (),
+    ) -> DataFrame:
+        """Overwrite the table with ``df`` and return the table as now stored, columns in ``df``'s order."""
+        stored = self.spark.read.parquet(self.write(df, name, run_id, sort_by, partition_by))
+        return stored.select(*df.columns)
 
 
 def register_views(store: TableStore, names: list[str] | None = None) -> list[str]:

@@ -66,3 +66,19 @@ def test_correlation_plan_does_not_grow_with_pairs(spark, data_root):
     many = plan_text(correlation.monthly_correlation(daily, correlation.BATCH_PAIRS))
     assert few.count("Scan parquet") == many.count("Scan parquet")
     assert few.count("Join") == many.count("Join")
+
+
+def test_stored_minute_table_prunes_pair_and_year_folders(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+
+    from candlelab.plans.inputs import candle_rows
+    from candlelab.sources.minute_table import load_minute_candles, read_minute_table
+    from candlelab.sources.tables import TableStore
+
+    store = TableStore(spark, str(tmp_path))
+    load_minute_candles(candle_rows(spark, f"{data_root}/sf0.001"), store)
+    stored = read_minute_table(store)
+    assert dict(stored.dtypes)["pair_id"] == "string"
+    text = plan_text(store.read("minute_candlesticks").where((F.col("pair_id") == "BTC-USDT") & (F.col("year") == 2020)))
+    filters = [line for line in text.splitlines() if line.startswith("PartitionFilters")]
+    assert any("pair_id" in f and "year" in f for f in filters)
