@@ -402,6 +402,6 @@ CANDLE_COVERAGE_SQL = _with(CANDLES_CTE) + """
     FROM candles
 )
 SELECT pair_id, date, count(*) AS minutes_present, 1440 - count(*) AS minutes_missing,
-       greatest(max(gap), 1439 - max(m)) AS longest_gap_minutes
+       CAST(greatest(max(gap), 1439 - max(m)) AS BIGINT) AS longest_gap_minutes
 FROM (SELECT *, m - coalesce(lag(m) OVER (PARTITION BY pair_id, date ORDER BY m), -1) - 1 AS gap FROM minutes)
 GROUP BY pair_id, date"""
