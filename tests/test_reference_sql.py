@@ -18,6 +18,19 @@ def _cases():
                 yield pytest.param(getattr(module, "run_" + name), sql, id=name)
 
 
+# Spark column types and the DuckDB types that state the same values.
+MATCHING_TYPES = {
+    "string": "VARCHAR",
+    "double": "DOUBLE",
+    "bigint": "BIGINT",
+    "int": "INTEGER",
+    "date": "DATE",
+    "timestamp": "TIMESTAMP WITH TIME ZONE",
+    "boolean": "BOOLEAN",
+    "binary": "BLOB",
+}
+
+
 def _parsed(v):
     if isinstance(v, str) and v.startswith("{"):
         try:
@@ -35,6 +48,7 @@ def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
     con = duck_over(data_dir)
     expected = con.execute(sql).fetchall()
     assert got.columns == [d[0] for d in con.description]
+    assert [MATCHING_TYPES[t] for _, t in got.dtypes] == [str(t) for t in con.sql(sql).types]
     g = sorted_rows([tuple(_parsed(x) for x in r) for r in got.collect()])
     e = sorted_rows([tuple(_parsed(x) for x in r) for r in expected])
     assert len(g) == len(e)
