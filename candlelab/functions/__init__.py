@@ -4,6 +4,7 @@ from candlelab.functions.columns import (
     bands,
     bucket_start,
     guarded_correlation,
+    millis_to_timestamp,
     pattern_label,
     rsi_from_means,
     simple_return,
@@ -15,6 +16,7 @@ __all__ = [
     "bands",
     "bucket_start",
     "guarded_correlation",
+    "millis_to_timestamp",
     "pattern_label",
     "rsi_from_means",
     "simple_return",

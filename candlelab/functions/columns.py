@@ -85,3 +85,14 @@ def bucket_start(ts: ColumnOrName, seconds: int) -> Column:
     """Start of the epoch-aligned bucket of ``seconds`` holding ``ts`` (a tumbling window's start)."""
     step = F.lit(int(seconds) * 1_000_000)
     return F.timestamp_micros(F.floor(F.unix_micros(_col(ts)) / step) * step)
+
+
+# Epoch milliseconds of 0001-01-01 and 9999-12-31 23:59:59.999 UTC, the range a timestamp holds.
+MIN_EPOCH_MS = -62135596800000
+MAX_EPOCH_MS = 253402300799999
+
+
+def millis_to_timestamp(ms: ColumnOrName) -> Column:
+    """Epoch milliseconds as a timestamp; NULL outside the years 1 to 9999 instead of an overflow error."""
+    c = _col(ms)
+    return F.when(c.between(MIN_EPOCH_MS, MAX_EPOCH_MS), F.timestamp_millis(c))

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlelab.functions import millis_to_timestamp
 from candlelab.schema import FEED_KLINE_FIELDS
 from candlelab.sources.registry import routed_symbols
 
@@ -117,8 +118,8 @@ def normalize_feed(messages: DataFrame) -> DataFrame:
     return parsed.select(
         "capture_seq",
         "symbol",
-        F.timestamp_millis("event_ms").alias("event_time"),
-        F.timestamp_millis("open_ms").alias("open_time"),
+        millis_to_timestamp("event_ms").alias("event_time"),
+        millis_to_timestamp("open_ms").alias("open_time"),
         "open",
         "high",
         "low",

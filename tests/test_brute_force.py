@@ -188,3 +188,52 @@ def test_monthly_correlation_blocks_match_python(spark):
         assert all(abs(got[k] - expected[k]) < 1e-9 for k in got)
     ordered = correlation.monthly_correlation(daily, pairs=["P05-USDT", "P01-USDT"], blocks=3).collect()
     assert {(r.pair_id1, r.pair_id2) for r in ordered} == {("P05-USDT", "P01-USDT")}
+
+
+def test_topic_decoding_matches_python_on_random_values(spark):
+    import json
+
+    from candlelab.schema import KAFKA_RECORD_SCHEMA, TOPIC_VALUE_FIELDS
+    from candlelab.sources.topics import decode_candles
+
+    rng = random.Random(13)
+    choices = [0, 7, -3, 2**62, 2**64, 1.5, -0.25, 1e-7, 3e12, "1.5", "7", None, True, False, [1], {"a": 1}]
+    values, expected = [], []
+    for _ in range(300):
+        obj = {name: rng.choice(choices) for name, _ in TOPIC_VALUE_FIELDS if rng.random() < 0.9}
+        text = json.dumps(obj)
+        if rng.random() < 0.05:
+            text = text[: len(text) // 2]  # cut short
+        values.append(text)
+        try:
+            parsed = json.loads(text)
+        except ValueError:
+            parsed = None
+        ok = isinstance(parsed, dict)
+        if ok:
+            for name, integer in TOPIC_VALUE_FIELDS:
+                v = parsed.get(name)
+                if v is None:
+                    continue
+                if isinstance(v, bool) or not isinstance(v, (int, float)):
+                    ok = False
+                elif integer and not (isinstance(v, int) and -(2**63) <= v < 2**63):
+                    ok = False
+        expected.append({n: (parsed.get(n) if ok else None) for n, _ in TOPIC_VALUE_FIELDS} if ok else None)
+    rows = [(b"1", v.encode(), "eth-usdt", 0, i, dt.datetime(2024, 1, 1), 0) for i, v in enumerate(values)]
+    got = {r.offset: r for r in decode_candles(spark.createDataFrame(rows, KAFKA_RECORD_SCHEMA)).collect()}
+    for i, want in enumerate(expected):
+        r = got[i]
+        if want is None:
+            assert all(r[n] is None for n, _ in TOPIC_VALUE_FIELDS if n != "open_time") and r.open_time is None
+            continue
+        for name, integer in TOPIC_VALUE_FIELDS:
+            v = want[name]
+            if name == "open_time":
+                # A valid integer outside the years 1 to 9999 has no timestamp: NULL, not an error.
+                representable = v is not None and -62135596800000 <= v <= 253402300799999
+                assert (r.open_time is not None) == representable
+            elif v is None:
+                assert r[name] is None
+            else:
+                assert r[name] == (int(v) if integer else pytest.approx(float(v)))
