@@ -67,13 +67,50 @@ def start_price_alerts(
     checkpoint: str,
     threshold_pct: float = 1.0,
     trigger: str = "5 minutes",
+    lookback_minutes: int = 0,
+    delay: str = "10 minutes",
 ) -> StreamingQuery:
-    """Emit alerts as records arrive; the file sink's commit log keeps each alert exactly once."""
-    alerts = windows.price_alerts(decode_candles(records), threshold_pct)
+    """Emit price alerts; the file sink's commit log keeps each alert exactly once across restarts.
+
+    With no lookback each record carries its own minute's open and alerts leave
+    as records arrive. With ``lookback_minutes`` a record is also compared with
+    the opens of earlier minutes: each pair-minute's open is a watermarked
+    aggregate, joined back to the records over a bounded time range, so state
+    holds only minutes the watermark has not passed, and alerts leave once the
+    minute's open is final.
+    """
+    decoded = decode_candles(records)
+    if lookback_minutes:
+        alerts = _lookback_alerts(decoded, threshold_pct, lookback_minutes, delay)
+    else:
+        alerts = windows.price_alerts(decoded, threshold_pct)
     writer = alerts.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start(sink_path)
 
 
+def _lookback_alerts(decoded: DataFrame, threshold_pct: float, lookback_minutes: int, delay: str) -> DataFrame:
+    rows = decoded.where(F.col("open_time").isNotNull() & F.col("close").isNotNull())
+    rows = rows.withColumn("_minute", F.date_trunc("minute", "open_time")).withWatermark("_minute", delay)
+    opens = (
+        rows.where(F.col("event_time").isNotNull())
+        .groupBy(F.col("pair_id").alias("_open_pair"), F.col("_minute").alias("minute_start_time"))
+        .agg(F.min_by("open", F.struct("event_time", "partition", "offset")).alias("minute_start_price"))
+        .where(F.col("minute_start_price").isNotNull() & (F.col("minute_start_price") != 0))
+    )
+    in_range = (
+        (F.col("pair_id") == F.col("_open_pair"))
+        & (F.col("minute_start_time") <= F.col("_minute"))
+        & (F.col("minute_start_time") >= F.col("_minute") - F.make_dt_interval(mins=F.lit(int(lookback_minutes))))
+    )
+    joined = rows.join(opens, in_range)
+    change = F.try_divide(F.col("close") - F.col("minute_start_price"), F.col("minute_start_price")) * F.lit(100.0)
+    out = joined.select(
+        "topic", "partition", "offset", "pair_id", "event_time", "minute_start_time", "minute_start_price", "close",
+        change.alias("price_change_percent"),
+    )
+    return out.where(F.abs("price_change_percent") >= F.lit(float(threshold_pct)))
+
+
 def start_taker_surges(
     records: DataFrame,
     table_path: str,

@@ -139,3 +139,17 @@ def test_latest_only_statistics_stream_in_append_mode(spark, tmp_path):
     want = sorted(map(tuple, batch.collect()))
     assert len(got) == 2 and set(got) <= set(want)
     assert spark.read.parquet(out).groupBy("window_start", "pair_id").count().where("count > 1").count() == 0
+
+
+def test_lookback_alerts_stream_agree_with_batch(spark, data_root, tmp_path):
+    from candlelab.plans import live
+
+    data_dir = f"{data_root}/sf0.01"
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    jobs.start_price_alerts(live.topic_stream(spark, data_dir), out, ck, trigger="available_now", lookback_minutes=5).awaitTermination()
+    streamed = spark.read.parquet(out)
+    batch = live.run_price_alerts_lookback_5(spark, data_dir)
+    # Every streamed alert equals a batch alert; the last minutes of a finite replay stay behind the watermark.
+    assert streamed.select(*batch.columns).exceptAll(batch).count() == 0
+    assert streamed.count() >= batch.count() - 10
+    assert streamed.count() > 0
