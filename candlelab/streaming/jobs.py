@@ -17,7 +17,7 @@ from candlelab.operators import windows
 from candlelab.sources.feed import DEFAULT_TOPIC, route_candles
 from candlelab.sources.registry import bounded_broadcast
 from candlelab.sources.topics import decode_candles
-from candlelab.streaming.sinks import _trigger, write_batch, write_stream_table
+from candlelab.streaming.sinks import apply_trigger, write_batch, write_stream_table
 
 STATISTICS_TABLE = "real_time_statistics_fix"
 TURNOVER_TABLE = "real_time_volume_stats"
@@ -85,7 +85,7 @@ def start_price_alerts(
     else:
         alerts = windows.price_alerts(decoded, threshold_pct)
     writer = alerts.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start(sink_path)
+    return apply_trigger(writer, trigger).start(sink_path)
 
 
 def _lookback_alerts(decoded: DataFrame, threshold_pct: float, lookback_minutes: int, delay: str) -> DataFrame:
@@ -201,6 +201,6 @@ def start_feed_producer(
         for k, v in kafka_options.items():
             writer = writer.option(k, v)
         writer = writer.option("checkpointLocation", checkpoint)
-        return _trigger(writer, trigger).start()
+        return apply_trigger(writer, trigger).start()
     writer = records.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start(sink_path)
+    return apply_trigger(writer, trigger).start(sink_path)

@@ -26,7 +26,8 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[
     )
 
 
-def _trigger(writer, trigger: str):
+def apply_trigger(writer, trigger: str):
+    """Run the writer every ``trigger`` interval, or drain what is available now with "available_now"."""
     if trigger == "available_now":
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=trigger)
@@ -58,7 +59,7 @@ def write_stream_table(
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
     if name:
         writer = writer.queryName(name)
-    return _trigger(writer, trigger).start()
+    return apply_trigger(writer, trigger).start()
 
 
 def newest_rows(table: DataFrame, key: Sequence[str]) -> DataFrame:
