@@ -237,3 +237,66 @@ def test_topic_decoding_matches_python_on_random_values(spark):
                 assert r[name] is None
             else:
                 assert r[name] == (int(v) if integer else pytest.approx(float(v)))
+
+
+def test_feed_acceptance_matches_python_on_random_envelopes(spark):
+    import json
+    import re
+
+    from candlelab.schema import FEED_KLINE_FIELDS, FEED_MESSAGE_SCHEMA
+    from candlelab.sources import feed
+
+    decimal = re.compile(r"[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?")
+    rng = random.Random(17)
+    good_numbers = [1, 0, -2, 1.25, "1.25", "-0.5", ".5", "1e3", 2**64]
+    bad_numbers = ["abc", "", " 1", None, True, [1], {"x": 1}]
+    good_integers = [1704067200000, 7, -1]
+    bad_integers = ["7", 7.5, None, True, 2**64]
+
+    def pick(good, bad):
+        return rng.choice(good) if rng.random() < 0.93 else rng.choice(bad)
+
+    payloads, expected = [], []
+    for i in range(300):
+        k = {"t": pick(good_integers, bad_integers), "n": pick(good_integers, bad_integers)}
+        for key, _ in FEED_KLINE_FIELDS:
+            k[key] = pick(good_numbers, bad_numbers)
+        for key in list(k):
+            if rng.random() < 0.01:
+                del k[key]
+        data = {"E": pick(good_integers, bad_integers), "s": pick(["BTCUSDT"], [5, None]), "k": k}
+        if rng.random() < 0.05:
+            data["k"] = [1, 2]
+        env = {"stream": "x", "data": data}
+        text = json.dumps(env)
+        if rng.random() < 0.05:
+            text = text[:-3]  # cut short
+        payloads.append(text)
+
+        def is_int(v):
+            return isinstance(v, int) and not isinstance(v, bool) and -(2**63) <= v < 2**63
+
+        def is_num(v):
+            if isinstance(v, bool) or v is None:
+                return False
+            if isinstance(v, (int, float)):
+                return True
+            return isinstance(v, str) and decimal.fullmatch(v) is not None
+
+        try:
+            d = json.loads(text)["data"]
+            kk = d["k"]
+            ok = (
+                is_int(d.get("E")) and isinstance(d.get("s"), str) and isinstance(kk, dict)
+                and is_int(kk.get("t")) and is_int(kk.get("n"))
+                and all(is_num(kk.get(key)) for key, _ in FEED_KLINE_FIELDS)
+            )
+        except (ValueError, KeyError, TypeError):
+            ok = False
+        expected.append(ok)
+    msgs = spark.createDataFrame([(i, dt.datetime(2024, 1, 1), p) for i, p in enumerate(payloads)], FEED_MESSAGE_SCHEMA)
+    accepted = {r.capture_seq for r in feed.normalize_feed(msgs).collect()}
+    rejected = {r.capture_seq for r in feed.feed_rejects(msgs).collect()}
+    assert accepted == {i for i, ok in enumerate(expected) if ok}
+    assert rejected == {i for i, ok in enumerate(expected) if not ok}
+    assert accepted  # some envelopes pass
