@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlelab.operators import correlation, indicators, patterns, reports, rollups
-from candlelab.plans.inputs import candle_rows, candles, utc_midnight
+from candlelab.plans.inputs import candle_rows, candles, table, utc_midnight
 from candlelab.session import new_run_id
 from candlelab.sources import candle_files
 from candlelab.sources.minute_table import MINUTE_TABLE, load_minute_candles
@@ -110,6 +110,11 @@ def run_candle_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return candle_files.candle_coverage(candles(spark, data_dir))
 
 
+def run_candle_listing_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair's candle span against its listing in the pair registry."""
+    return candle_files.listing_check(candles(spark, data_dir), table(spark, data_dir, "pair_registry"))
+
+
 def run_candle_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, rows without time, repeats, conflicting minutes and time range per candle file."""
     return candle_files.candle_file_summary(candle_rows(spark, data_dir))

@@ -405,3 +405,14 @@ SELECT pair_id, date, count(*) AS minutes_present, 1440 - count(*) AS minutes_mi
        CAST(greatest(max(gap), 1439 - max(m)) AS BIGINT) AS longest_gap_minutes
 FROM (SELECT *, m - coalesce(lag(m) OVER (PARTITION BY pair_id, date ORDER BY m), -1) - 1 AS gap FROM minutes)
 GROUP BY pair_id, date"""
+
+CANDLE_LISTING_CHECK_SQL = _with(CANDLES_CTE) + """
+, spans AS (
+    SELECT pair_id, CAST(timezone('UTC', min(open_time)) AS DATE) AS first_date,
+           CAST(timezone('UTC', max(open_time)) AS DATE) AS last_date
+    FROM candles GROUP BY pair_id
+),
+listed AS (SELECT pair_id, min(listed_on) AS listed_on FROM pair_registry GROUP BY pair_id)
+SELECT s.pair_id, l.listed_on IS NOT NULL AS registered, l.listed_on, s.first_date, s.last_date,
+       coalesce(s.first_date < l.listed_on, false) AS starts_before_listing
+FROM spans s LEFT JOIN listed l ON s.pair_id = l.pair_id"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from candlelab.functions import utc_date
 from candlelab.schema import CANDLE_FILE_SCHEMA, MEASURE_COLUMNS, MINUTE_COLUMNS
+from candlelab.sources.registry import bounded_broadcast
 
 RAW_COLUMNS = ["source_file", "open_time", *MEASURE_COLUMNS]
 
@@ -154,3 +155,26 @@ def candle_coverage(candles: DataFrame) -> DataFrame:
         (F.lit(1440) - F.col("minutes_present")).cast("bigint").alias("minutes_missing"),
         F.greatest(F.col("_inner_gap"), trailing).cast("bigint").alias("longest_gap_minutes"),
     )
+
+
+def listing_check(candles: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per pair with candles: whether the registry lists it, its listing day, and its candle span.
+
+    ``starts_before_listing`` flags a history that begins before the pair was
+    listed. Candles are reduced to one row per pair before they meet the
+    registry, which is broadcast only under a size bound.
+    """
+    spans = candles.groupBy("pair_id").agg(
+        F.to_date(F.min("open_time")).alias("first_date"),
+        F.to_date(F.max("open_time")).alias("last_date"),
+    )
+    listed = bounded_broadcast(registry.select("pair_id", "listed_on").groupBy("pair_id").agg(F.min("listed_on").alias("listed_on")))
+    out = spans.join(listed, "pair_id", "left")
+    return out.select(
+        "pair_id",
+        F.col("listed_on").isNotNull().alias("registered"),
+        "listed_on",
+        "first_date",
+        "last_date",
+        F.coalesce(F.col("first_date") < F.col("listed_on"), F.lit(False)).alias("starts_before_listing"),
+    )

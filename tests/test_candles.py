@@ -94,3 +94,15 @@ def test_candle_coverage_counts_gaps_inside_the_day(spark):
     assert (cov.minutes_present, cov.minutes_missing, cov.longest_gap_minutes) == (4, 1436, 1433)
     late = candle_coverage(clean_candles(candle_rows(spark, [(t + dt.timedelta(minutes=600), 1.0, 1.0, 1.0, 1.0, 1.0)]))).collect()[0]
     assert late.longest_gap_minutes == 839
+
+
+def test_listing_check(spark):
+    from candlelab.sources.candle_files import listing_check
+
+    t = utc(2020, 1, 5, 0, 0)
+    raw = candle_rows(spark, [(t, 1.0, 1.0, 1.0, 1.0, 1.0)]).unionByName(
+        candle_rows(spark, [(t, 1.0, 1.0, 1.0, 1.0, 1.0)], pair="NEW-USDT")
+    )
+    registry = spark.createDataFrame([("BTC-USDT", dt.date(2020, 1, 10))], "pair_id string, listed_on date")
+    got = {r.pair_id: (r.registered, r.starts_before_listing) for r in listing_check(clean_candles(raw), registry).collect()}
+    assert got == {"BTC-USDT": (True, True), "NEW-USDT": (False, False)}
