@@ -153,3 +153,15 @@ def test_lookback_alerts_stream_agree_with_batch(spark, data_root, tmp_path):
     assert streamed.select(*batch.columns).exceptAll(batch).count() == 0
     assert streamed.count() >= batch.count() - 10
     assert streamed.count() > 0
+
+
+def test_live_refresh_restart_adds_no_rows(spark, data_root):
+    from candlelab.plans import live
+
+    data_dir = f"{data_root}/sf0.001"
+    run = live.LiveRun(spark)
+    first = {r.table_name: (r.current_rows, r.stored_rows) for r in live.live_refresh(spark, data_dir, run).collect()}
+    again = {r.table_name: (r.current_rows, r.stored_rows) for r in live.live_refresh(spark, data_dir, run).collect()}
+    assert first == again
+    assert set(first) == {"real_time_statistics_fix", "real_time_volume_stats"}
+    assert all(cur > 0 and stored >= cur for cur, stored in first.values())
