@@ -74,13 +74,17 @@ def refresh_tables(raw: DataFrame, store: TableStore, run_id: str | None = None)
         CORRELATION_TABLE,
         run_id,
     )
-    return {
+    tables = {
         MINUTE_TABLE: minute,
         DAILY_TABLE: daily,
         ACTIVITY_TABLE: activity,
         INDICATOR_TABLE: ind,
         CORRELATION_TABLE: corr,
     }
+    # Analysts query the fresh tables by name with spark.sql.
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return tables
 
 
 def table_sizes(tables: dict[str, DataFrame]) -> DataFrame:

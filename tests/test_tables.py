@@ -64,3 +64,12 @@ def test_batch_refresh_replaces_tables(spark, data_root, tmp_path):
     assert first == second and len(first) == 5 and first["minute_candlesticks"] > 0
     assert all(store.read(name).count() == n for name, n in second.items())
     assert all(len(store.snapshots(name)) == 2 for name in second)
+
+
+def test_refresh_registers_sql_views(spark, data_root, tmp_path):
+    from candlelab.plans.historical import refresh_tables
+    from candlelab.plans.inputs import candle_rows
+
+    refresh_tables(candle_rows(spark, f"{data_root}/sf0.001"), TableStore(spark, str(tmp_path)))
+    n = spark.sql("SELECT count(*) AS n FROM daily_candlesticks d JOIN technical_indicators t USING (pair_id, date)").collect()[0].n
+    assert n > 0
