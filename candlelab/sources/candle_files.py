@@ -57,9 +57,10 @@ def _typed(c: str) -> Column:
 def clean_candles(raw: DataFrame) -> DataFrame:
     """Unique minute candles from raw tagged rows.
 
-    One aggregate on ``(pair_id, open_time)``: a key is kept when each measure is
-    the same in all its rows (all NULL, or no NULL and min = max), which is
-    exactly "all rows identical". Partial aggregation collapses repeated copies
+    One aggregate on ``(pair_id, open_time)``: a key is kept when its rows have
+    the same NULL columns and each measure's min equals its max, which is
+    exactly "all rows identical". The partial buffer is two values per measure
+    plus the NULL pattern, and partial aggregation collapses repeated copies
     before the shuffle, so a file full of copies does not overload one task.
     Prices and volumes widen to double, the trade count to bigint.
     """
@@ -72,13 +73,17 @@ def clean_candles(raw: DataFrame) -> DataFrame:
     rows = rows.where(keyed).select(
         "pair_id", "open_time", *[_typed(c).alias(c) for c in MEASURE_COLUMNS]
     )
-    aggs = [F.count(F.lit(1)).alias("_rows")]
+    # Which measures are NULL, as one integer per row: rows agree on it exactly when
+    # they have the same NULL columns.
+    null_pattern = sum((F.col(c).isNull().cast("int") * (1 << i) for i, c in enumerate(MEASURE_COLUMNS)), F.lit(0))
+    aggs = [F.min(null_pattern).alias("_nulls_lo"), F.max(null_pattern).alias("_nulls_hi")]
     for c in MEASURE_COLUMNS:
-        aggs += [F.count(c).alias(f"_n_{c}"), F.min(c).alias(c), F.max(c).alias(f"_max_{c}")]
+        aggs += [F.min(c).alias(c), F.max(c).alias(f"_max_{c}")]
     grouped = rows.groupBy("pair_id", "open_time").agg(*aggs)
-    same = F.lit(True)
+    # Same NULL columns, and each column's smallest value equal to its largest: all rows identical.
+    same = F.col("_nulls_lo") == F.col("_nulls_hi")
     for c in MEASURE_COLUMNS:
-        same = same & ((F.col(f"_n_{c}") == 0) | ((F.col(f"_n_{c}") == F.col("_rows")) & (F.col(c) == F.col(f"_max_{c}"))))
+        same = same & F.col(c).eqNullSafe(F.col(f"_max_{c}"))
     return grouped.where(same).select(*MINUTE_COLUMNS)
 
 
