@@ -35,7 +35,8 @@ def phrase_windows(items: DataFrame, length: int) -> DataFrame:
 
 def index_texts(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """Stored postings ``row, doc_id, term, pos`` of the given terms, and one ``END`` posting per text."""
-    wanted = terms.select("term").union(docs.sparkSession.createDataFrame([(END,)], "term string")).distinct()
+    # Stored first, so that Spark knows the vocabulary's size and need not shuffle the texts' words to it if it is small.
+    wanted = stage(terms.select("term").union(docs.sparkSession.createDataFrame([(END,)], "term string")).distinct(), "phrase-terms")
     texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.concat(words_of("text"), F.array(F.lit(END))).alias("words"))
     return stage(texts.select("row", "doc_id", F.posexplode("words").alias("pos", "term")).join(wanted, "term"), "postings")
 
@@ -68,7 +69,8 @@ def find_phrases(postings: DataFrame, windows: DataFrame, slack: int = 0) -> Dat
     needed = needed.select("row", "window", "start", "size", "offset", "term", shifts.alias("shift"))
     needed = needed.withColumn("pos", F.col("start") + F.col("offset") + F.col("shift"))
     # Only texts with an open start are looked at again.
-    near = postings.join(open_starts.select("row").distinct(), "row", "left_semi").select("row", "term", "pos")
+    open_rows = stage(open_starts.select("row").distinct(), "open-rows")
+    near = postings.join(open_rows, "row", "left_semi").select("row", "term", "pos")
     met = needed.join(near, ["row", "term", "pos"]).groupBy("row", "window", "start", "size")
     found = met.agg(F.count_distinct("offset").alias("near"), F.count_if(F.col("shift") == 0).alias("in_place"))
     return found.where("near = size").select("row", "window", "start", "size", (F.col("in_place") == F.col("size")).alias("exact"))
