@@ -2,7 +2,6 @@
 
 from candlelab.functions.columns import (
     bands,
-    bucket_start,
     guarded_correlation,
     millis_to_timestamp,
     pattern_label,
@@ -14,7 +13,6 @@ from candlelab.functions.columns import (
 
 __all__ = [
     "bands",
-    "bucket_start",
     "guarded_correlation",
     "millis_to_timestamp",
     "pattern_label",

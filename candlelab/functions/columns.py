@@ -81,12 +81,6 @@ def pattern_label(open_: ColumnOrName, high: ColumnOrName, low: ColumnOrName, cl
     return F.when(hammer, F.lit("Hammer")).when(star, F.lit("Shooting Star")).otherwise(F.lit("None"))
 
 
-def bucket_start(ts: ColumnOrName, seconds: int) -> Column:
-    """Start of the epoch-aligned bucket of ``seconds`` holding ``ts`` (a tumbling window's start)."""
-    step = F.lit(int(seconds) * 1_000_000)
-    return F.timestamp_micros(F.floor(F.unix_micros(_col(ts)) / step) * step)
-
-
 # Epoch milliseconds of 0001-01-01 and 9999-12-31 23:59:59.999 UTC, the range a timestamp holds.
 MIN_EPOCH_MS = -62135596800000
 MAX_EPOCH_MS = 253402300799999

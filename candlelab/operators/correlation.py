@@ -3,8 +3,7 @@
 All couples of a month are computed together as matrix products, block by
 block. Pairs are hashed into ``blocks`` blocks; each daily row is sent to the
 ``blocks`` block-couples that contain its block, and one task per month and
-block-couple receives at most 31 days of two blocks of pairs (one block,
-the default, gives one task per month). There NumPy
+block-couple receives at most 31 days of two blocks of pairs. There NumPy
 computes every couple's co-moments over the dates both pairs have, with
 masked matrix products on column-centred values. The shuffle carries
 ``pairs x days x blocks`` rows instead of one row per couple and day, and
@@ -20,6 +19,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Sequence
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -27,6 +27,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlelab.functions import guarded_correlation
+
 # The per-block function runs in Python workers; ship this module's code with the
 # task so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -44,6 +46,22 @@ def price_matrix(daily: DataFrame, pairs: Sequence[str]) -> DataFrame:
     )
 
 
+def listed_correlation(daily: DataFrame, pairs: Sequence[str]) -> DataFrame:
+    """Monthly correlation of a short list of pairs, from one aggregate over the price matrix.
+
+    Every couple adds four sums to that aggregate, so the plan suits up to about ten pairs.
+    """
+    dated = price_matrix(daily, pairs).withColumn("year", F.year("date")).withColumn("month", F.month("date"))
+
+    def couple(a: str, b: str):
+        x, y = F.col(f"`{a}`"), F.col(f"`{b}`")
+        r = guarded_correlation(F.regr_count(y, x), F.regr_sxx(y, x), F.regr_syy(y, x), F.regr_sxy(y, x))
+        return F.struct(F.lit(a).alias("pair_id1"), F.lit(b).alias("pair_id2"), r.alias("correlation"))
+
+    months = dated.groupBy("year", "month").agg(F.array(*[couple(a, b) for a, b in combinations(pairs, 2)]).alias("couples"))
+    return months.select("year", "month", F.inline("couples")).where(F.col("correlation").isNotNull())
+
+
 def _moments(x: np.ndarray, m: np.ndarray, codes: np.ndarray, y: np.ndarray, my: np.ndarray, ycodes: np.ndarray):
     """Correlation of every column of x with every column of y over the dates both have.
 
@@ -114,7 +132,7 @@ def _correlate_block(pdf: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def monthly_correlation(daily: DataFrame, pairs: Sequence[str] | None = None, blocks: int = 1) -> DataFrame:
+def monthly_correlation(daily: DataFrame, pairs: Sequence[str] | None = None, blocks: int = 4) -> DataFrame:
     """Pearson correlation of daily mean closes for each couple of pairs and calendar month.
 
     With ``pairs``, only those are used and a couple is named in list order;
@@ -122,9 +140,8 @@ def monthly_correlation(daily: DataFrame, pairs: Sequence[str] | None = None, bl
     Rows appear only where the correlation is defined.
 
     ``blocks`` splits each month's pairs into that many hash blocks; one task
-    handles a month and a couple of blocks. One block (one task per month)
-    suits up to a few thousand pairs; raise it with the number of pairs so a
-    task's couples stay in the low millions.
+    handles a month and a couple of blocks. Raise it with the number of pairs,
+    so a task's couples stay in the low millions.
     """
     rows = daily.select("pair_id", "date", F.col("daily_average").alias("x")).where(F.col("x").isNotNull())
     if pairs is not None:

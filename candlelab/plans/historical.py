@@ -50,7 +50,13 @@ def run_build_monthly_correlation(spark: SparkSession, data_dir: str) -> DataFra
     """Monthly correlations of the five batch pairs; overwrites the monthly correlation table."""
     pairs = correlation.BATCH_PAIRS
     daily = rollups.daily_candles(candles(spark, data_dir, pairs=pairs))
-    return TableStore(spark).replace(correlation.monthly_correlation(daily, pairs), CORRELATION_TABLE)
+    return TableStore(spark).replace(correlation.listed_correlation(daily, pairs), CORRELATION_TABLE)
+
+
+def run_daily_price_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily mean closes with one row per date and one column for each of the five batch pairs."""
+    pairs = correlation.BATCH_PAIRS
+    return correlation.price_matrix(rollups.daily_candles(candles(spark, data_dir, pairs=pairs)), pairs)
 
 
 def refresh_tables(raw: DataFrame, store: TableStore, run_id: str | None = None) -> dict[str, DataFrame]:
@@ -68,9 +74,7 @@ def refresh_tables(raw: DataFrame, store: TableStore, run_id: str | None = None)
     activity = store.replace(rollups.daily_activity(minute), ACTIVITY_TABLE, run_id)
     ind = store.replace(indicators.technical_indicators(minute, daily), INDICATOR_TABLE, run_id)
     corr = store.replace(
-        correlation.monthly_correlation(
-            daily.where(F.col("pair_id").isin(correlation.BATCH_PAIRS)), correlation.BATCH_PAIRS
-        ),
+        correlation.listed_correlation(daily, correlation.BATCH_PAIRS),
         CORRELATION_TABLE,
         run_id,
     )
@@ -191,7 +195,7 @@ def run_quarterly_correlation_change(spark: SparkSession, data_dir: str) -> Data
     """Quarterly mean correlation and its change, for the five batch pairs."""
     pairs = correlation.BATCH_PAIRS
     daily = rollups.daily_candles(candles(spark, data_dir, pairs=pairs))
-    return correlation.quarterly_correlation_change(correlation.monthly_correlation(daily, pairs))
+    return correlation.quarterly_correlation_change(correlation.listed_correlation(daily, pairs))
 
 
 def run_quarterly_correlation_change_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

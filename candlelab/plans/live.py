@@ -18,10 +18,11 @@ from candlelab.schema import FEED_MESSAGE_SCHEMA
 from candlelab.session import checkpoint_root, new_run_id, table_root, use_utc
 from candlelab.sources import feed, topics
 from candlelab.streaming import jobs
-from candlelab.streaming.sinks import newest_rows, table_status
+from candlelab.streaming.sinks import newest_rows, read_stream_table, table_status
 
-FEED_FILE = "feed_messages.parquet"
-TOPIC_FILE = "kafka_candles.parquet"
+# A streaming file source takes a folder or a pattern. These patterns fit one name each, be it a file or a folder of parts.
+FEED_TABLE = "feed_messages.parque[t]"
+TOPIC_TABLE = "kafka_candles.parque[t]"
 
 
 class LiveRun:
@@ -42,17 +43,12 @@ class LiveRun:
 
 def topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored topic records read as one stream over all candle topics."""
-    return topics.read_candle_stream(use_utc(spark), source="parquet", path=data_dir, file_name=TOPIC_FILE)
+    return topics.read_candle_stream(use_utc(spark), source="parquet", path=f"{data_dir.rstrip('/')}/{TOPIC_TABLE}")
 
 
 def feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored capture read as a stream of feed messages."""
-    return (
-        use_utc(spark)
-        .readStream.schema(FEED_MESSAGE_SCHEMA)
-        .option("pathGlobFilter", FEED_FILE)
-        .parquet(data_dir)
-    )
+    return use_utc(spark).readStream.schema(FEED_MESSAGE_SCHEMA).parquet(f"{data_dir.rstrip('/')}/{FEED_TABLE}")
 
 
 def _drain(query) -> None:
@@ -78,8 +74,9 @@ def _producer(spark: SparkSession, data_dir: str, default_topic: str | None) ->
     run = LiveRun(spark)
     registry = table(spark, data_dir, "pair_registry")
     sink = run.table("topic_records")
-    _drain(jobs.start_feed_producer(feed_stream(spark, data_dir), registry, run.checkpoint("producer"), sink, default_topic=default_topic))
-    return spark.read.parquet(sink)
+    messages = feed_stream(spark, data_dir)
+    _drain(jobs.start_feed_producer(messages, registry, run.checkpoint("producer"), sink, default_topic=default_topic))
+    return read_stream_table(spark, sink, feed.route_candles(messages, registry, default_topic).schema, batches=False)
 
 
 def run_feed_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,24 +153,19 @@ def run_price_alerts_lookback_5(spark: SparkSession, data_dir: str) -> DataFrame
     return windows.price_alerts_lookback(_decoded(spark, data_dir), lookback_minutes=5)
 
 
-def run_stream_late_record_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Topic records a live window job with a 10-minute watermark discards, by arrival order."""
-    return windows.watermark_drops(_decoded(spark, data_dir))
-
-
 # Live jobs -------------------------------------------------------------------------------------
 
 
 def stream_statistics(spark: SparkSession, data_dir: str, run: LiveRun, size: str = "5 minutes") -> DataFrame:
     path = run.table(jobs.STATISTICS_TABLE)
     _drain(jobs.start_window_statistics(topic_stream(spark, data_dir), path, run.checkpoint("statistics"), size, trigger="available_now"))
-    return spark.read.parquet(path)
+    return read_stream_table(spark, path, windows.window_statistics(_decoded(spark, data_dir)).schema)
 
 
 def stream_turnover(spark: SparkSession, data_dir: str, run: LiveRun, size: str = "5 minutes") -> DataFrame:
     path = run.table(jobs.TURNOVER_TABLE)
     _drain(jobs.start_window_turnover(topic_stream(spark, data_dir), path, run.checkpoint("turnover"), size, trigger="available_now"))
-    return spark.read.parquet(path)
+    return read_stream_table(spark, path, windows.window_turnover(_decoded(spark, data_dir)).schema)
 
 
 def run_stream_window_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,7 +198,7 @@ def run_stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     run = LiveRun(spark)
     sink = run.table("price_alerts")
     _drain(jobs.start_price_alerts(topic_stream(spark, data_dir), sink, run.checkpoint("alerts"), trigger="available_now"))
-    return spark.read.parquet(sink)
+    return read_stream_table(spark, sink, windows.price_alerts(_decoded(spark, data_dir)).schema, batches=False)
 
 
 def run_stream_taker_surges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,7 +209,8 @@ def run_stream_taker_surges(spark: SparkSession, data_dir: str) -> DataFrame:
         topic_stream(spark, data_dir), path, run.table("taker_histogram"), run.checkpoint("taker"), trigger="available_now"
     )
     _drain(query)
-    return newest_rows(spark.read.parquet(path), ["window_start"]).select(
+    stored = read_stream_table(spark, path, windows.taker_volume_surges(_decoded(spark, data_dir)).schema)
+    return newest_rows(stored, ["window_start"]).select(
         "window_start", "window_end", "total_taker_quote_asset_volume", "avg_taker_quote_asset_volume", "count_above_avg"
     )
 
@@ -229,9 +222,15 @@ def live_refresh(spark: SparkSession, data_dir: str, run: LiveRun) -> DataFrame:
         jobs.start_window_statistics(topic_stream(spark, data_dir), stats_path, run.checkpoint("statistics"), trigger="available_now"),
         jobs.start_window_turnover(topic_stream(spark, data_dir), turnover_path, run.checkpoint("turnover"), trigger="available_now"),
     ]
-    for q in queries:
-        _drain(q)
-    stats, turnover = spark.read.parquet(stats_path), spark.read.parquet(turnover_path)
+    try:
+        for q in queries:
+            _drain(q)
+    finally:
+        for q in queries:
+            q.stop()
+    decoded = _decoded(spark, data_dir)
+    stats = read_stream_table(spark, stats_path, windows.window_statistics(decoded).schema)
+    turnover = read_stream_table(spark, turnover_path, windows.window_turnover(decoded).schema)
     return table_status(stats, ["window_start", "pair_id"]).select(
         F.lit(jobs.STATISTICS_TABLE).alias("table_name"), "current_rows", "stored_rows"
     ).unionByName(

@@ -21,8 +21,9 @@ TABLE_ROOT_CONF = "spark.candlelab.tableRoot"
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC; days and windows are UTC days."""
+    """Pin the session time zone to UTC, as days and windows are UTC days, and let JSON objects repeat a key."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 
@@ -60,13 +61,23 @@ def _conf(spark: SparkSession, key: str) -> str | None:
 
 
 def table_root(spark: SparkSession) -> str:
-    """Where written tables live: ``spark.candlelab.tableRoot``, else the warehouse folder."""
-    root = _conf(spark, TABLE_ROOT_CONF) or _conf(spark, "spark.sql.warehouse.dir")
+    """Where written tables live: ``spark.candlelab.tableRoot``, else the warehouse folder.
+
+    An unset warehouse folder is a local one, which the machines of a cluster do not share, so it is refused there.
+    """
+    root = _conf(spark, TABLE_ROOT_CONF)
     if not root:
-        raise RuntimeError("no table root: set spark.candlelab.tableRoot or spark.sql.warehouse.dir")
+        root = _conf(spark, "spark.sql.warehouse.dir") or ""
+        if is_unshared(root, spark.sparkContext.master):
+            raise RuntimeError(f"the table root {root!r} is local: set {TABLE_ROOT_CONF} to a folder that all machines share")
     return root.rstrip("/")
 
 
+def is_unshared(path: str, master: str) -> bool:
+    """Whether ``path`` is a local folder while the session's master is a cluster."""
+    return not master.startswith("local") and (path.startswith("file:") or ":" not in path)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder: ``spark.checkpoint.dir``, else the context's checkpoint folder.
 
@@ -86,15 +97,3 @@ def new_run_id() -> str:
     """A sortable, unique id for one run: UTC time to the microsecond plus a random tail."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
-
-
-def materialize(df, label: str):
-    """Write ``df`` once under the shared checkpoint folder and return it read back.
-
-    Cuts the lineage like a reliable checkpoint, but computes ``df`` only once
-    (``DataFrame.checkpoint`` runs an unpersisted plan a second time to save it).
-    """
-    spark = df.sparkSession
-    path = f"{checkpoint_root(spark)}/materialized/{label}-{new_run_id()}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)

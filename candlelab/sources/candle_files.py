@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from candlelab.functions import utc_date
 from candlelab.schema import CANDLE_FILE_SCHEMA, MEASURE_COLUMNS, MINUTE_COLUMNS
-from candlelab.sources.registry import bounded_broadcast
 
 RAW_COLUMNS = ["source_file", "open_time", *MEASURE_COLUMNS]
 
@@ -173,7 +172,7 @@ def listing_check(candles: DataFrame, registry: DataFrame) -> DataFrame:
         F.to_date(F.min("open_time")).alias("first_date"),
         F.to_date(F.max("open_time")).alias("last_date"),
     )
-    listed = bounded_broadcast(registry.select("pair_id", "listed_on").groupBy("pair_id").agg(F.min("listed_on").alias("listed_on")))
+    listed = registry.select("pair_id", "listed_on").groupBy("pair_id").agg(F.min("listed_on").alias("listed_on"))
     out = spans.join(listed, "pair_id", "left")
     return out.select(
         "pair_id",

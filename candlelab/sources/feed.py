@@ -25,6 +25,8 @@ from candlelab.sources.registry import routed_symbols
 DEFAULT_TOPIC = "btc-usdt"
 # A decimal number as text: optional sign, digits with an optional fraction, optional exponent.
 DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# Follows a text that is being parsed, to tell whether the parser reached its end.
+END_MARK = "end of text"
 _NUMBER_TYPES = ("BIGINT", "DOUBLE", "FLOAT")
 
 
@@ -35,8 +37,16 @@ def with_parsed_json(df: DataFrame, text: Column, alias: str = "_v") -> DataFram
     predicates below projections by inlining them, which would re-parse the
     text for every field test; a predicate on a generator's output stays above
     the generator, so each message is parsed exactly once.
+
+    The parser stops after the first value of a text. The text is therefore
+    wrapped into an array before an end mark: only if the mark comes right
+    after the value was all of the text that one value.
     """
-    return df.select("*", F.explode(F.array(F.try_parse_json(text))).alias(alias))
+    wrapped = F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]'))
+    parsed = df.select("*", F.explode(F.array(F.try_parse_json(wrapped))).alias("_wrapped"))
+    at = {i: F.try_variant_get("_wrapped", f"$[{i}]", "variant") for i in (0, 2)}
+    whole = F.try_variant_get("_wrapped", "$[1]", "string").eqNullSafe(F.lit(END_MARK)) & at[2].isNull()
+    return with_evaluated(parsed, {alias: F.when(whole, at[0])}).drop("_wrapped")
 
 
 def with_evaluated(df: DataFrame, columns: dict[str, Column]) -> DataFrame:

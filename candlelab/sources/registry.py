@@ -5,17 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The registry lists an exchange's trading pairs; it is broadcast only below this many rows.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``max_rows`` rows; otherwise leave the join to a shuffle."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def routed_symbols(registry: DataFrame) -> DataFrame:
     """``(symbol, topic)`` for every symbol that has a topic; one topic per symbol."""
-    routes = registry.where(F.col("topic").isNotNull()).groupBy("symbol").agg(F.min("topic").alias("topic"))
-    return bounded_broadcast(routes)
+    return registry.where(F.col("topic").isNotNull()).groupBy("symbol").agg(F.min("topic").alias("topic"))

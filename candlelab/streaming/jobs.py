@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from candlelab.operators import windows
 from candlelab.sources.feed import DEFAULT_TOPIC, route_candles
-from candlelab.sources.registry import bounded_broadcast
 from candlelab.sources.topics import decode_candles
 from candlelab.streaming.sinks import apply_trigger, write_batch, write_stream_table
 
@@ -142,22 +142,23 @@ def start_taker_surges(
         F.to_date(F.col("window.start")).alias("window_day"),
     )
 
+    schema = StructType([*hist.schema.fields, StructField("batch_id", LongType())])
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        # The batch is written once and everything else reads the written rows,
-        # so the stateful aggregation behind ``batch`` runs once per micro-batch.
-        spark = batch.sparkSession
-        # One writer per day folder: a replay touching many days writes one file per day, not per task and day.
-        write_batch(batch.repartition("window_day"), histogram_path, batch_id, partition_by=("window_day",))
-        stored = spark.read.parquet(histogram_path)
-        changed = stored.where(F.col("batch_id") == batch_id).select("window_day", "window_start").distinct()
-        if changed.isEmpty():
-            return
-        # Joining on the partition column lets dynamic partition pruning skip untouched days.
-        history = stored.where(F.col("batch_id") <= batch_id).join(bounded_broadcast(changed), ["window_day", "window_start"])
-        current = history.groupBy("window_start", "window_end", "value").agg(
-            F.max_by("copies", "batch_id").alias("copies")
-        )
-        write_batch(surges_from_histogram(current), table_path, batch_id)
+        # Kept while in use, so the stateful aggregation behind ``batch`` runs once per micro-batch.
+        batch = batch.persist()
+        # A day is at most one folder name, however many records it has.
+        days = [r.window_day for r in batch.select("window_day").distinct().collect()]
+        if days:
+            # Spread by value: a live batch holds a few windows of one day.
+            write_batch(batch.repartition("window_start", "value"), histogram_path, batch_id, partition_by=("window_day",))
+            folders = [f"{histogram_path}/window_day={day}" for day in days]
+            stored = batch.sparkSession.read.schema(schema).option("basePath", histogram_path).parquet(*folders)
+            changed = batch.select("window_start").distinct()
+            history = stored.where(F.col("batch_id") <= batch_id).join(changed, "window_start")
+            current = history.groupBy("window_start", "window_end", "value").agg(F.max_by("copies", "batch_id").alias("copies"))
+            write_batch(surges_from_histogram(current), table_path, batch_id)
+        batch.unpersist()
 
     return write_stream_table(hist, table_path, checkpoint, "update", trigger, on_batch=on_batch)
 
@@ -168,10 +169,11 @@ def surges_from_histogram(hist: DataFrame) -> DataFrame:
     stats = hist.groupBy("window_start", "window_end").agg(
         F.sum(F.when(valued, F.col("value") * F.col("copies"))).alias("total_taker_quote_asset_volume"),
         F.sum(F.when(valued, F.col("copies"))).alias("_n"),
+        F.min("value").alias("_least"),
+        F.max("value").alias("_most"),
     )
-    stats = stats.withColumn(
-        "avg_taker_quote_asset_volume", F.try_divide(F.col("total_taker_quote_asset_volume"), F.col("_n"))
-    )
+    mean = windows.mean_in_range(F.try_divide("total_taker_quote_asset_volume", "_n"), F.col("_least"), F.col("_most"))
+    stats = stats.withColumn("avg_taker_quote_asset_volume", mean).drop("_least", "_most")
     joined = hist.join(stats, ["window_start", "window_end"])
     above = F.when(F.col("value") > F.col("avg_taker_quote_asset_volume"), F.col("copies")).otherwise(F.lit(0))
     return joined.groupBy(
@@ -192,8 +194,8 @@ def start_feed_producer(
 
     With ``kafka_options`` records go to Kafka (topic column per record, key and
     value as UTF-8); otherwise to a Parquet sink at ``sink_path`` with the same
-    columns plus ``capture_seq``. The checkpoint makes a restart neither lose
-    nor repeat messages.
+    columns plus ``capture_seq``. After a restart from the checkpoint the Parquet
+    sink holds every message once; Kafka may get those of the last batch again.
     """
     records = route_candles(feed, registry, default_topic)
     if kafka_options:

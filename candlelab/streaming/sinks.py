@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
@@ -62,6 +63,19 @@ def write_stream_table(
     return apply_trigger(writer, trigger).start()
 
 
+def read_stream_table(spark: SparkSession, path: str, schema: StructType, batches: bool = True) -> DataFrame:
+    """A live job's table with the columns its job writes; empty while the job has written nothing.
+
+    ``batches`` adds the ``batch_id`` column that ``write_batch`` stores.
+    """
+    if batches:
+        schema = StructType([*schema.fields, StructField("batch_id", LongType())])
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def newest_rows(table: DataFrame, key: Sequence[str]) -> DataFrame:
     """The current row of each key: the one written by the highest batch id."""
     others = [c for c in table.columns if c not in (*key, "batch_id")]

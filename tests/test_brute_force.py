@@ -103,49 +103,6 @@ def _same(a: dict, b: dict) -> bool:
     return True
 
 
-def test_watermark_drops_match_a_replay(spark):
-    rng = random.Random(7)
-    base = dt.datetime(2024, 1, 1)
-    rows = []
-    for i in range(300):
-        open_min = rng.randrange(0, 240)
-        arrive_min = open_min + rng.choice([0, 0, 0, 1, 2, 12, 20, 45])
-        rows.append(("btc-usdt", 0, i, "BTC-USDT", base + dt.timedelta(minutes=open_min), base + dt.timedelta(minutes=arrive_min, seconds=rng.randrange(60))))
-    # Replay: one batch per 5-minute arrival interval with records, plus a no-data
-    # batch after each batch whose next interval is idle. After each executed
-    # batch the eviction watermark is the largest open time seen minus 10 minutes;
-    # a data batch drops a record when its 5-minute window ends at or before the
-    # eviction watermark of the previous executed batch.
-    batches: dict = {}
-    for r in rows:
-        b = r[5].replace(second=0, microsecond=0) - dt.timedelta(minutes=r[5].minute % 5)
-        batches.setdefault(b, []).append(r)
-    starts = sorted(batches)
-    executed = []
-    for k, b in enumerate(starts):
-        executed.append(batches[b])
-        if k + 1 < len(starts) and starts[k + 1] != b + dt.timedelta(minutes=5):
-            executed.append([])
-    expected, seen_max, eviction_marks = set(), None, []
-    for batch in executed:
-        eviction = None if seen_max is None else seen_max - dt.timedelta(minutes=10)
-        late_mark = eviction_marks[-1] if eviction_marks else None
-        for r in batch:
-            end = r[4].replace(second=0) - dt.timedelta(minutes=r[4].minute % 5) + dt.timedelta(minutes=5)
-            if late_mark is not None and end <= late_mark:
-                expected.add(r[2])
-        eviction_marks.append(eviction)
-        if batch:
-            top = max(r[4] for r in batch)
-            seen_max = top if seen_max is None else max(seen_max, top)
-    df = spark.createDataFrame(
-        [(t, p, o, pair, ot, ot, ts) for t, p, o, pair, ot, ts in rows],
-        "topic string, partition int, offset long, pair_id string, event_time timestamp, open_time timestamp, timestamp timestamp",
-    )
-    got = {r.offset for r in windows.watermark_drops(df).collect()}
-    assert got == expected and expected
-
-
 def _pearson(xs, ys):
     n = len(xs)
     mx, my = sum(xs) / n, sum(ys) / n

@@ -92,3 +92,17 @@ def test_record_repeats(spark):
     recs = _records(spark, ["a", "a", "b"])
     rep = topics.topic_record_repeats(recs).collect()
     assert [(r.value, r.copies, r.first_offset, r.last_offset, r.partitions) for r in rep] == [(bytearray(b"a"), 2, 0, 1, 1)]
+
+
+def test_only_whole_json_texts_are_accepted(spark):
+    good = _envelope()
+    repeated = good.replace('{"stream"', '{"stream": "a", "stream"', 1)
+    payloads = [good, good + " junk", good + good, good + "," + good, good + "}", "]" + good, good + "] ", repeated, " " + good + "\n", good + ',"end of text"', "", None]
+    accepted = sorted(r.capture_seq for r in feed.normalize_feed(_messages(spark, payloads)).collect())
+    assert accepted == [0, 7, 8]
+    value = json.dumps({"open_time": 1713432000000, "open": 1.5})
+    values = [value, value + " junk", value + value, value + "}", value.replace('{"open_time"', '{"x": 1, "x": 2, "open_time"')]
+    keys = [b"00000000001713432002733", b"1", b"1", b"1", b"9" * 30]
+    rows = topics.decode_candles(_records(spark, values, keys)).orderBy("offset").collect()
+    assert [r.open for r in rows] == [1.5, None, None, None, 1.5]
+    assert rows[0].event_time is not None and rows[4].event_time is None

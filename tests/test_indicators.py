@@ -100,3 +100,14 @@ def test_generic_simple_returns_and_price_matrix(spark):
     m = correlation.price_matrix(daily.unionByName(daily_closes(spark, [1.0], pair="B-USDT")), ["A-USDT", "B-USDT"])
     rows = {x.date.day: (x["A-USDT"], x["B-USDT"]) for x in m.collect()}
     assert rows == {1: (10.0, 1.0), 2: (0.0, None), 3: (5.0, None)}
+
+
+def test_price_matrix_has_one_column_per_pair(spark):
+    import datetime as dt
+
+    from candlelab.operators.correlation import price_matrix
+
+    day = dt.date(2020, 1, 1)
+    rows = [("A", day, 1.5), ("B", day, 2.5), ("A", day + dt.timedelta(days=1), 3.0), ("C", day, 9.0)]
+    daily = spark.createDataFrame(rows, "pair_id string, date date, daily_average double")
+    assert sorted(map(tuple, price_matrix(daily, ["A", "B"]).collect())) == [(day, 1.5, 2.5), (day + dt.timedelta(days=1), 3.0, None)]

@@ -9,7 +9,7 @@ import pytest
 
 from candlelab.plans import historical, live
 
-FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
+FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInArrow", "MapInPandas", "CartesianProduct", "BroadcastNestedLoopJoin")
 
 
 def plan_text(df) -> str:
@@ -23,7 +23,8 @@ def plan_text(df) -> str:
     "job",
     [
         historical.run_build_technical_indicators,
-        historical.run_monthly_correlation_all_pairs,
+        historical.run_quarterly_correlation_change,
+        historical.run_daily_price_matrix,
         historical.run_volume_spike_impact,
         historical.run_daily_market_summary,
         live.run_feed_to_topics_known_only,

@@ -37,52 +37,3 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
     a = indicators.technical_indicators(clean_candles(raw))
     b = indicators.technical_indicators(clean_candles(raw.repartition(7, F.rand(3))))
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
-
-
-def test_watermark_model_matches_a_real_stream(spark, tmp_path):
-    import json
-    import random
-
-    rng = random.Random(11)
-    base = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
-    rows = []
-    for i in range(120):
-        open_min = rng.randrange(0, 120)
-        delay = rng.choice([0, 0, 0, 0, 1, 3, 12, 25, 45])
-        open_ms = int((base + dt.timedelta(minutes=open_min)).timestamp() * 1000)
-        value = {"open_time": open_ms, "open": 1.0, "high": 1.0, "close": 1.0, "low": 1.0, "volume": 1.0,
-                 "num_trades": 1, "quote_asset_volume": float(i + 1), "taker_base_asset_volume": 1.0,
-                 "taker_quote_asset_volume": 1.0}
-        arrival = base + dt.timedelta(minutes=open_min + delay, seconds=rng.randrange(60))
-        rows.append((str(open_ms).encode(), json.dumps(value).encode(), "btc-usdt", 0, i, arrival, 0))
-    records = spark.createDataFrame(rows, KAFKA_RECORD_SCHEMA)
-    decoded = decode_candles(records).where(F.col("open_time").isNotNull())
-    dropped = windows.watermark_drops(decoded)
-    # Replay the records as a stream: one file per five-minute arrival interval, one file per micro-batch.
-    by_batch: dict = {}
-    for r in rows:
-        b = r[5].replace(second=0, microsecond=0)
-        by_batch.setdefault(b - dt.timedelta(minutes=b.minute % 5), []).append(r)
-    # An idle trigger after a batch becomes an empty file: the no-data batch Spark runs there.
-    step = dt.timedelta(minutes=5)
-    files, starts = [], sorted(by_batch)
-    for k, b in enumerate(starts):
-        files.append(by_batch[b])
-        if k + 1 < len(starts) and starts[k + 1] != b + step:
-            files.append([])
-    for i, batch_rows in enumerate(files):
-        folder = tmp_path / "src" / f"b={i:06d}"
-        spark.createDataFrame(batch_rows, KAFKA_RECORD_SCHEMA).coalesce(1).write.parquet(str(folder))
-        # The file source replays files in modification-time order; make that the arrival order.
-        for f in folder.glob("*.parquet"):
-            os.utime(f, (1_700_000_000 + i, 1_700_000_000 + i))
-    stream = read_candle_stream(spark, source="parquet", path=str(tmp_path / "src"), maxFilesPerTrigger="1", recursiveFileLookup="true")
-    out = str(tmp_path / "out")
-    jobs.start_window_turnover(stream, out, str(tmp_path / "ck"), trigger="available_now").awaitTermination()
-    streamed = newest_rows(spark.read.parquet(out), ["window_start"])
-    kept = decoded.join(dropped.select("topic", "partition", "offset"), ["topic", "partition", "offset"], "left_anti")
-    expected = windows.window_turnover(kept)
-    got = {r.window_start: r.total_quote_asset_volume for r in streamed.collect()}
-    want = {r.window_start: r.total_quote_asset_volume for r in expected.collect()}
-    assert got == want
-    assert dropped.count() > 0

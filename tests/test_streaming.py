@@ -5,13 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from candlelab.operators import windows
-from candlelab.schema import KAFKA_RECORD_SCHEMA
+from candlelab.plans import live
+from candlelab.schema import FEED_MESSAGE_SCHEMA, KAFKA_RECORD_SCHEMA
 from candlelab.sources.topics import decode_candles, read_candle_stream
 from candlelab.streaming import jobs
 from candlelab.streaming.sinks import newest_rows, write_batch
+from tests.conftest import sorted_rows
 
 BASE = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -165,3 +168,55 @@ def test_live_refresh_restart_adds_no_rows(spark, data_root):
     assert first == again
     assert set(first) == {"real_time_statistics_fix", "real_time_volume_stats"}
     assert all(cur > 0 and stored >= cur for cur, stored in first.values())
+
+
+LIVE_JOBS = [
+    "feed_to_topics", "feed_to_topics_known_only", "stream_price_alerts", "stream_taker_surges", "stream_window_statistics",
+    "stream_window_turnover", "window_turnover_10_minutes", "live_refresh",
+]
+
+
+def _copy_tables(spark, source, target, parts, keep="true"):
+    for name in ("feed_messages", "kafka_candles", "pair_registry"):
+        rows = spark.read.parquet(f"{source}/{name}.parquet")
+        (rows if name == "pair_registry" else rows.where(keep)).repartition(parts).write.parquet(f"{target}/{name}.parquet")
+
+
+@pytest.mark.parametrize("name", LIVE_JOBS)
+def test_live_jobs_read_tables_stored_as_several_files(spark, data_root, tmp_path_factory, name):
+    folder = tmp_path_factory.getbasetemp() / "parts"
+    if not folder.exists():
+        _copy_tables(spark, f"{data_root}/sf0.001", folder, 3)
+    job = getattr(live, "run_" + name)
+    one, several = job(spark, f"{data_root}/sf0.001"), job(spark, str(folder))
+    if name == "live_refresh":
+        one, several = one.drop("stored_rows"), several.drop("stored_rows")
+    rows = sorted_rows(several.collect())
+    assert rows == sorted_rows(one.collect())
+    # No price in the small tables moves far enough for an alert.
+    assert rows or name == "stream_price_alerts"
+
+
+@pytest.mark.parametrize("name", LIVE_JOBS)
+def test_live_jobs_without_usable_rows(spark, data_root, tmp_path_factory, name):
+    folder = tmp_path_factory.getbasetemp() / "none"
+    if not folder.exists():
+        _copy_tables(spark, f"{data_root}/sf0.001", folder, 1, "false")
+        messages = [(1, BASE, "cut {")]
+        records = [(b"1", b"cut {", "btc-usdt", 0, 1, BASE, 0)]
+        for name_, rows, schema in (("feed_messages", messages, FEED_MESSAGE_SCHEMA), ("kafka_candles", records, KAFKA_RECORD_SCHEMA)):
+            spark.createDataFrame(rows, schema).write.parquet(f"{folder}-usable/{name_}.parquet")
+        spark.read.parquet(f"{folder}/pair_registry.parquet").write.parquet(f"{folder}-usable/pair_registry.parquet")
+    job = getattr(live, "run_" + name)
+    columns = job(spark, f"{data_root}/sf0.001").columns
+    for data_dir in (str(folder), f"{folder}-usable"):
+        got = job(spark, data_dir)
+        assert got.columns == columns
+        assert all(r.current_rows == 0 for r in got.collect()) if name == "live_refresh" else got.collect() == []
+
+
+def test_taker_job_goes_on_after_an_unusable_batch_and_counts_no_equal_value(spark, tmp_path):
+    src, out, hist, ck = (str(tmp_path / n) for n in ("src", "out", "hist", "ck"))
+    _write_files(spark, src, [[(b"1", b"cut {", "btc-usdt", 0, 0, BASE, 0)], [_record(i, 1, 1.0, tq=0.1) for i in range(1, 50)]])
+    jobs.start_taker_surges(_stream(spark, src), out, hist, ck, trigger="available_now").awaitTermination()
+    assert [r.count_above_avg for r in spark.read.parquet(out).collect()] == [0]

@@ -73,3 +73,10 @@ def test_refresh_registers_sql_views(spark, data_root, tmp_path):
     refresh_tables(candle_rows(spark, f"{data_root}/sf0.001"), TableStore(spark, str(tmp_path)))
     n = spark.sql("SELECT count(*) AS n FROM daily_candlesticks d JOIN technical_indicators t USING (pair_id, date)").collect()[0].n
     assert n > 0
+
+
+def test_local_table_root_is_refused_on_a_cluster():
+    from candlelab.session import is_unshared
+
+    assert is_unshared("file:/work/spark-warehouse", "spark://host:7077") and is_unshared("/work/warehouse", "yarn")
+    assert not is_unshared("hdfs://name/warehouse", "yarn") and not is_unshared("file:/work/spark-warehouse", "local[4]")
