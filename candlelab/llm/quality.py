@@ -55,21 +55,17 @@ def text_counts(text: str, words: list[bytes]) -> list[int]:
     ]
 
 
-def fertility(words: list[bytes], word_ids, is_byte: np.ndarray) -> list[float | None]:
-    """Characters per token, share of byte-fallback tokens, and token entropy relative to the most its length allows."""
+def fertility(words: list[bytes], chars: int, word_ids, is_byte: np.ndarray) -> list[float | None]:
+    """Characters per token of words that have ``chars`` characters, byte-fallback share, and entropy relative to the length's most."""
     ids = np.frombuffer(b"".join(map(word_ids, words)), "<u2")
     if len(ids) < 2:
         return [None, None, None]
-    chars = sum(map(len, words)) - sum(w.count(b) for w in words if not w.isascii() for b in _CONTINUATION)
     share = np.bincount(ids)
     share = share[share > 0] / len(ids)
     entropy = -(share * np.log2(share)).sum() / np.log2(min(len(ids), _ENTROPY_TOKENS))
     return [chars / len(ids), float(is_byte[ids].mean()), float(entropy)]
 
 
-_CONTINUATION = [bytes([b]) for b in range(0x80, 0xC0)]
-
-
 def measure_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     """``doc_id``, ``language``, ``COUNTS`` and ``MEASURES`` of every row; texts are read once and whole.
 
@@ -86,7 +82,8 @@ def measure_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
             out = []
             for text in batch.column("text").to_pylist():
                 words = (text or "").encode("utf-8", "replace").split()
-                out.append(text_counts(text or "", words) + fertility(words, word_ids, is_byte))
+                counts = text_counts(text or "", words)
+                out.append(counts + fertility(words, counts[1], word_ids, is_byte))
             columns = dict(zip(COUNTS + MEASURES, zip(*out))) if out else dict.fromkeys(COUNTS + MEASURES, [])
             return {"doc_id": batch.column("doc_id"), "language": batch.column("language")} | columns
 
@@ -109,7 +106,8 @@ def judge_quality(docs: DataFrame, vocabulary: str, min_words: int = 50, spread:
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     measured = stage(measure_texts(docs, vocabulary).withColumn("base_failed", failed), "text-quality")
     quartiles = [F.percentile_approx(m, [0.25, 0.5, 0.75], 10_000).alias(f"{m}_q") for m in MEASURES]
-    bands = measured.where(~F.col("base_failed")).groupBy("language").agg(*quartiles)
+    # Stored first, so that Spark knows how few rows there are and need not shuffle by language.
+    bands = stage(measured.where(~F.col("base_failed")).groupBy("language").agg(*quartiles), "language-bands")
 
     def inside(m: str):
         low, mid, high = (F.col(f"{m}_q")[i] for i in range(3))
