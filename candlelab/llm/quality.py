@@ -112,7 +112,7 @@ def judge_quality(docs: DataFrame, vocabulary: str, min_words: int = 50, spread:
     def inside(m: str):
         low, mid, high = (F.col(f"{m}_q")[i] for i in range(3))
         margin = F.greatest(spread * (high - low), least_width * mid, F.lit(0.01))
-        margin = margin * F.sqrt(F.greatest(F.lit(1.0), F.lit(500.0) / F.col("n_words")))
+        margin = margin * F.sqrt(F.greatest(F.lit(1.0), F.lit(500.0) / F.greatest("n_words", F.lit(1))))
         return F.col(m).between(low - margin, high + margin)
 
     in_bands = inside(MEASURES[0]) & inside(MEASURES[1]) & inside(MEASURES[2])

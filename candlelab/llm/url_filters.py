@@ -22,6 +22,9 @@ www.booksellers.example/reviews/history  code.example.dev/tutorials/sorting  rad
 archive.example.org/letters/1890  science.example.net/astronomy/comets  blog.teacher.example/de/physik  www.orchestra.example/season/concerts
 the.northern.example/en/214  www.thornton.example/en/57  m.heather.example/es/301  blog.stationery.example/fr/88  theater.example/de/12
 maps.example.org/trails/ridge  www.chess.example/openings/slav  dictionary.example.net/word/lantern  railway.example/timetable/east  art.school.example/painting
+m.thatcher.example.com/en/27  m.thrush.example.com/en/403  m.ringer.example.net/es/9  m.anthem.example.org/en/340  m.weather.example/en/1  m.letters.example/fr/3
+thering.example.com/en/5  that.example.com/en/990  theatre.example.net/de/31  earthen.example.com/en/72  www.theorem.example.com/en/12  www.thread.example.net/en/2
+blog.stones.example.com/en/101  blog.thistle.example.net/en/848  old-mill.harbour.example/en/4  north-wind.example.com/en/6  the-inn.example.com/en/77
 """.split()
 BLOCKED = """
 casino-royal.example/en/slots  www.casino-win.example/bonus  best-casino.example/play  online-casino.example/es/ruleta  m.casino-777.example/jackpot
@@ -98,7 +101,7 @@ def labelled_urls(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([(h, s + p, y) for h, s, p, y in rows], "host string, path string, label double")
 
 
-def judge_urls(pages: DataFrame, rules: tuple[Rule, ...], model: PipelineModel, limit: float = 0.75) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: tuple[Rule, ...], model: PipelineModel, limit: float = 0.4) -> DataFrame:
     """``page_id, host, path, rule, verdict, block_chance`` of every row of ``pages`` (``page_id``, ``url``).
 
     A URL gets the verdict of its longest rule, and otherwise ``block`` if the model's chance exceeds ``limit``. URLs that

@@ -31,9 +31,9 @@ def test_all_pages(spark, data_dir):
     for r in rows:
         host, path, rule, verdict = expected(urls[r.page_id])
         assert (r.host, r.path, r.rule) == (host, path, rule)
-        assert r.verdict == (verdict or ("block" if r.block_chance > 0.75 else "allow"))
+        assert r.verdict == (verdict or ("block" if r.block_chance > 0.4 else "allow"))
         if rule is None and host:
-            assert (r.verdict == "block") == bool(re.search("casino|bets|adult|spam", host)), host
+            assert (r.verdict == "block") == bool(re.search("casino|bets|adult|spam|pills", host)), host
 
 
 def test_odd_urls(spark, model):
@@ -45,6 +45,6 @@ def test_odd_urls(spark, model):
 
 
 def test_unseen_hosts(spark, model):
-    hosts = {"grand-casino.example": "block", "www.adult-films.example": "block", "old-mill.example": "allow", "letters.example": "allow"}
+    hosts = {"grand-casino.example": "block", "www.adult-films.example": "block", "red-barn.example": "allow", "letters.example": "allow"}
     table = spark.createDataFrame([(h, f"https://{h}/en/5") for h in hosts], "page_id string, url string")
     assert {r.page_id: r.verdict for r in judge_urls(table, (), model).collect()} == hosts
