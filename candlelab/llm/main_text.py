@@ -21,10 +21,18 @@ class MainTextModel:
     evidence: dict[str, float]
     trees: BoostedTrees
 
+    def extract_all(self, pages: list[str | None]) -> list[str]:
+        """Each page's main text, one line per block; empty if there is none. All pages' nodes are scored at once."""
+        trees = [PageTree(html or "").nodes for html in pages]
+        if not trees:
+            return []
+        scores = self.trees.score(np.concatenate([features(nodes, self.evidence) for nodes in trees]))
+        ends = np.cumsum([len(nodes) for nodes in trees])
+        return ["\n".join(decode(nodes, part)) for nodes, part in zip(trees, np.split(scores, ends[:-1]))]
+
     def extract(self, html: str | None) -> str:
-        """The page's main text, one line per block; empty if there is none."""
-        nodes = PageTree(html).nodes if html else []
-        return "\n".join(decode(nodes, self.trees.score(features(nodes, self.evidence)))) if len(nodes) > 1 else ""
+        """The main text of one page."""
+        return self.extract_all([html])[0]
 
 
 def labels(nodes) -> np.ndarray:
@@ -63,7 +71,7 @@ def extract_main_text(pages: DataFrame, model: MainTextModel) -> DataFrame:
 
     def step():
         def extracted(batch: pa.RecordBatch) -> dict:
-            texts = [shipped.value.extract(h) for h in batch.column("html").to_pylist()]
+            texts = shipped.value.extract_all(batch.column("html").to_pylist())
             return {"page_id": batch.column("page_id"), "url": batch.column("url"), "text": texts, "n_chars": list(map(len, texts))}
 
         return extracted
