@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from candlelab.operators import correlation, indicators, patterns, reports, rollups
 from candlelab.plans.inputs import candle_rows, candles, table, utc_midnight
-from candlelab.session import new_run_id
+from candlelab.session import checkpoint_root, new_run_id
 from candlelab.sources import candle_files
 from candlelab.sources.minute_table import MINUTE_TABLE, load_minute_candles
 from candlelab.sources.tables import TableStore
@@ -64,14 +64,16 @@ def refresh_tables(raw: DataFrame, store: TableStore, run_id: str | None = None)
 
     The minute table is written first and every later table is computed from
     the stored copy, so the deduplicating shuffle runs once and each later job
-    starts from a short lineage. Each daily table is one partially aggregated
-    pass over the stored minute table; indicators and correlations start from
-    the stored daily table.
+    starts from a short lineage. Both daily tables come from one aggregate over
+    the stored minute table, kept in the shared checkpoint folder; indicators and
+    correlations start from the stored daily table.
     """
     run_id = run_id or new_run_id()
     minute = load_minute_candles(raw, store, run_id)
-    daily = store.replace(rollups.daily_candles(minute), DAILY_TABLE, run_id)
-    activity = store.replace(rollups.daily_activity(minute), ACTIVITY_TABLE, run_id)
+    checkpoint_root(store.spark)
+    rollup = rollups.daily_rollup(minute).checkpoint()
+    daily = store.replace(rollup.select(*rollups.DAILY_CANDLE_COLUMNS), DAILY_TABLE, run_id)
+    activity = store.replace(rollup.select(*rollups.ACTIVITY_COLUMNS), ACTIVITY_TABLE, run_id)
     ind = store.replace(indicators.technical_indicators(minute, daily), INDICATOR_TABLE, run_id)
     corr = store.replace(
         correlation.listed_correlation(daily, correlation.BATCH_PAIRS),

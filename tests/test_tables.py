@@ -80,3 +80,19 @@ def test_local_table_root_is_refused_on_a_cluster():
 
     assert is_unshared("file:/work/spark-warehouse", "spark://host:7077") and is_unshared("/work/warehouse", "yarn")
     assert not is_unshared("hdfs://name/warehouse", "yarn") and not is_unshared("file:/work/spark-warehouse", "local[4]")
+
+
+def test_refreshed_daily_tables_equal_their_own_rollups(spark, data_root, tmp_path):
+    from candlelab.operators import rollups
+    from candlelab.plans.historical import ACTIVITY_TABLE, DAILY_TABLE, MINUTE_TABLE, refresh_tables
+    from candlelab.plans.inputs import candle_rows
+
+    tables = refresh_tables(candle_rows(spark, f"{data_root}/sf0.001"), TableStore(spark, str(tmp_path)))
+    # Sums of floats depend on the order of rows, so columns without them are compared.
+    exact = {DAILY_TABLE: ["daily_open", "daily_close", "daily_high", "daily_low"], ACTIVITY_TABLE: ["total_num_trades"]}
+    for name, expected in ((DAILY_TABLE, rollups.daily_candles), (ACTIVITY_TABLE, rollups.daily_activity)):
+        wanted = expected(tables[MINUTE_TABLE])
+        assert tables[name].columns == wanted.columns
+        columns = ["pair_id", "date", *exact[name]]
+        assert tables[name].select(*columns).exceptAll(wanted.select(*columns)).isEmpty()
+        assert tables[name].count() == wanted.count() > 0
