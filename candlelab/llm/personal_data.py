@@ -66,17 +66,40 @@ LOOKALIKES = dict(p.split(":") for p in (
 SPELLED = dict(zip("zero oh one two three four five six seven eight nine plus".split(), "00123456789+"))
 _WORD_SIGNS = {"at": "@", "dot": ".", "punkt": ".", "punto": ".", "point": ".", "arroba": "@"}
 _digit = "|".join(SPELLED)
+_hidden = "​-‍⁠﻿­"
+_alike = "！-～" + "".join(LOOKALIKES)
+# Words that a place follows, as in "available at example.org"; they name no mailbox.
+_BEFORE_PLACES = "available found look see us it them here online hosted located live more is are was were visit page site".split()
+_no_place = "".join(rf"(?<!\b{w})" for w in _BEFORE_PLACES)
+_host = r"[A-Za-z0-9-]+(?:[ ]+dot[ ]+|\.)[A-Za-z]{2,}"
+# What follows "at" is no host if it is an address itself, or the end of a sentence without a space after it.
+_no_host = rf"(?:\S+[ ]+dot[ ]+)*\S*(?:@|\s*[\[({{<]\s*(?:at|arroba)\s*[\])}}>]|[ ]+at[ ]+{_host})|(?-i:[a-z0-9-]+\.[A-Z][a-z])"
 _RULES = re.compile(
     # Signs in brackets, as in "name [at] host (dot) org", or as words between words of an address.
-    r"(?P<sign>\s*[\[({<]\s*(?:at|dot|punkt|punto|point|arroba)\s*[\])}>]\s*)"
-    r"|(?P<word>(?<=[A-Za-z0-9])[ ]+at[ ]+(?=[A-Za-z0-9-]+(?:[ ]+dot[ ]+|\.)[A-Za-z]{2,})|(?<=[A-Za-z0-9])[ ]+dot[ ]+(?=[A-Za-z]{2,}))"
+    r"(?P<sign>(?<!\s)\s*[\[({<]\s*(?:at|dot|punkt|punto|point|arroba)\s*[\])}>]\s*)"
+    rf"|(?P<word>(?<=[A-Za-z0-9])(?=[ ]+at[ ]){_no_place}[ ]+at[ ]+(?={_host})(?!{_no_host})|(?<=[A-Za-z0-9])[ ]+dot[ ]+(?=[A-Za-z]{{2,}}))"
     # Three or more spelled digits in a row.
     rf"|(?P<digits>\b(?:{_digit})(?:[ -]+(?:{_digit})\b){{2,}})"
-    r"|(?P<hidden>[​-‍⁠﻿­])"
-    r"|(?P<alike>[！-～" + "".join(LOOKALIKES) + "])",
+    rf"|(?P<hidden>[{_hidden}])"
+    rf"|(?P<alike>[{_alike}])",
     re.IGNORECASE,
 )
-_TRIGGER = re.compile(r"[​-‍⁠﻿­！-～Ͱ-ӿԀ-ԯ]|\b(?:dot|punkt|punto|arroba|(?:" + _digit + r")[ -]+(?:" + _digit + r"))\b", re.IGNORECASE)
+# Quick tests that together accept every text in which a rule can match; the last two read lower case.
+_MAY_HIDE_SIGNS = re.compile(rf"[{_hidden}{_alike}]")
+_MAY_HIDE_BRACKETS = re.compile(rf"[\[({{<]\s*(?:{'|'.join(_WORD_SIGNS)})\s*[\])}}>]")
+_MAY_HIDE_WORDS = re.compile(rf"[ -](?:at[ ]+{_host}|dot[ ]+[a-z]|(?:{_digit})[ -]+(?:{_digit})\b)")
+
+
+def plain_letters(word: str) -> str:
+    """Lower case, also of the letters that match i and s only without regard to case (dotless i, long s)."""
+    return word.upper().lower()
+
+
+def may_hide(text: str) -> bool:
+    if _MAY_HIDE_SIGNS.search(text):
+        return True
+    lower = plain_letters(text)
+    return bool(_MAY_HIDE_BRACKETS.search(lower) or _MAY_HIDE_WORDS.search(lower))
 
 
 def normalise(text: str) -> tuple[str, list[int], list[int]]:
@@ -100,10 +123,10 @@ def normalise(text: str) -> tuple[str, list[int], list[int]]:
         copy(done, m.start())
         done = m.end()
         if m.lastgroup in ("sign", "word"):
-            put(_WORD_SIGNS[m.group().strip(" \t\r\n[](){}<>").lower()], *m.span())
+            put(_WORD_SIGNS[plain_letters(re.sub(r"[\W_]", "", m.group()))], *m.span())
         elif m.lastgroup == "digits":
             for d in re.finditer(r"[a-z]+", m.group(), re.IGNORECASE):
-                put(SPELLED[d.group().lower()], m.start() + d.start(), m.start() + d.end())
+                put(SPELLED[plain_letters(d.group())], m.start() + d.start(), m.start() + d.end())
         elif m.lastgroup == "alike":
             put(LOOKALIKES.get(m.group()) or unicodedata.normalize("NFKC", m.group()), *m.span())
     copy(done, len(text))
@@ -115,7 +138,7 @@ def find_personal_data(text: str | None) -> tuple[list[Span], list[Span]]:
     if not text:
         return [], []
     plain = plain_spans(text)
-    if not _TRIGGER.search(text):
+    if not may_hide(text):
         return plain, []
     clear, starts, ends = normalise(text)
     if clear == text:

@@ -56,6 +56,24 @@ def test_disguised_data_maps_back_to_the_source():
         assert text.index(source) in [a for a, _ in spans] and source in [text[a:b] for a, b in spans], (text, spans)
 
 
+def test_each_disguise_alone_in_a_text():
+    signs = [f"{a}{w}{b}" for a, b in ("[]", "()", "{}", "<>") for w in ("at", "AT", "arroba")]
+    dots = [f" ({w}) " for w in ("dot", "punkt", "punto", "point", "poınt")]
+    addresses = [f"jane {s} example.org" for s in signs] + [f"jane@example{d}org" for d in dots]
+    addresses += ["jane at example.org", "Jane At Example.Com", "jane@example dot org", "jane@exam\u00adple.org", "jane@ехample.org", "jane＠example.org"]
+    for address in addresses:
+        plain, hidden = find_personal_data(f"write to {address} today")
+        assert [f"write to {address} today"[a:b] for _, a, b in plain + hidden] == [address]
+
+
+def test_a_place_after_at_is_no_part_of_an_address():
+    for text in ("It is available at example.org now.", "We met at noon.Then we left."):
+        assert find_personal_data(text) == ([], [])
+    for address in ("jane.roe@example.org", "jane.roe [at] example.org", "jane dot roe at example dot org"):
+        text = f"reach me at {address} today"
+        assert mask(text, sum(find_personal_data(text), [])) == "reach me at <email> today"
+
+
 def test_ordinary_prose_is_left_alone():
     for text in ("We met at noon. The dot on the map is Paris.", "one two three go", "look at dot plots", "Привет, мир. Это текст."):
         assert find_personal_data(text) == ([], [])
