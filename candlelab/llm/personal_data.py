@@ -134,7 +134,11 @@ def normalise(text: str) -> tuple[str, list[int], list[int]]:
 
 
 def find_personal_data(text: str | None) -> tuple[list[Span], list[Span]]:
-    """Plain spans of a text, and further spans that show only without disguises; neither overlap the other."""
+    """Plain spans of a text, and further spans that show only without disguises.
+
+    A disguised span can overlap a plain one, as where a look-alike letter splits an address, but none lies within a
+    plain span of its kind.
+    """
     if not text:
         return [], []
     plain = plain_spans(text)
@@ -144,7 +148,7 @@ def find_personal_data(text: str | None) -> tuple[list[Span], list[Span]]:
     if clear == text:
         return plain, []
     hidden = [(kind, starts[a], ends[b - 1]) for kind, a, b in plain_spans(clear)]
-    return plain, [h for h in hidden if not any(h[1] < p[2] and p[1] < h[2] for p in plain)]
+    return plain, [h for h in hidden if not any(p[0] == h[0] and p[1] <= h[1] and h[2] <= p[2] for p in plain)]
 
 
 def mask(text: str, spans: list[Span]) -> str:

@@ -66,6 +66,14 @@ def test_each_disguise_alone_in_a_text():
         assert [f"write to {address} today"[a:b] for _, a, b in plain + hidden] == [address]
 
 
+def test_a_disguise_that_leaves_part_of_an_address_plain():
+    for address in ("ivаn.petrov@example.com", "ivan.petrov@example.cоm.org", "jane (dot) roe@example.org", "jane.roe@example.co [dot] uk"):
+        text = f"to {address} now"
+        plain, hidden = find_personal_data(text)
+        assert [text[a:b] for _, a, b in hidden] == [address]
+        assert mask(text, plain + hidden) == "to <email> now"
+
+
 def test_a_place_after_at_is_no_part_of_an_address():
     for text in ("It is available at example.org now.", "We met at noon.Then we left."):
         assert find_personal_data(text) == ([], [])
