@@ -1,8 +1,8 @@
-"""Text quality from how a public vocabulary splits it, with rejection bands per language.
+"""Text quality from how a public vocabulary splits it, with rejection bands per language and text length.
 
 Natural prose of one language has a typical number of characters per token, few byte fallbacks and a typical spread
-of tokens. Markup debris, shouting and symbol noise do not. The bands come from all documents of a language, so no
-language needs thresholds of its own.
+of tokens. Markup debris, shouting and symbol noise do not. The bands come from all documents of a language that are
+about as long, as the measures depend on length, so no language needs thresholds of its own.
 """
 
 from __future__ import annotations
@@ -23,6 +23,10 @@ _SPACE = " \t\n\r\x0b\x0c"
 _SYMBOLS = "#*$%&|<>"
 # Beyond this length a text's entropy no longer grows with its number of tokens.
 _ENTROPY_TOKENS = 500
+# Length classes per doubling of the number of words.
+_CLASSES = 4
+# Two standard errors of a band's limit, relative to its margin, if it were taken from one text; for normal scatter.
+_SAMPLING_ERROR = 3.3
 
 SCRIPTS = {
     "Latin": r"\p{IsLatin}", "Cyrillic": r"\p{IsCyrillic}", "Greek": r"\p{IsGreek}", "Arabic": r"\p{IsArabic}",
@@ -94,29 +98,32 @@ def measure_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     return map_slices(rows, step, schema + ", " + ", ".join(f"{m} double" for m in MEASURES))
 
 
-def judge_quality(docs: DataFrame, vocabulary: str, min_words: int = 50, spread: float = 3.0, least_width: float = 0.05) -> DataFrame:
+def judge_quality(docs: DataFrame, vocabulary: str, min_words: int = 50, spread: float = 2.0, least_width: float = 0.01) -> DataFrame:
     """Counts, measures and verdicts of every row of ``docs`` (``doc_id``, ``text``, ``lang``).
 
     ``base_failed``: fewer than ``min_words`` words, or over half of them in repeated runs. ``kept``: not so, and every
-    measure lies in its language's band, which reaches ``spread`` interquartile ranges beyond both quartiles, or
-    ``least_width`` of the median if that is more; measures of texts below 500 words scatter more, so their bands are
-    wider by the root of the missing length. Bands are taken over all texts that pass the base rules. Null and
-    empty texts have no words and fail. Repeated rows are judged each; extra columns are ignored.
+    measure lies in the band of its language and length, which reaches ``spread`` interquartile ranges beyond both
+    quartiles, or ``least_width`` of the median if that is more. Bands are taken over all texts of the same and the two
+    neighbouring length classes that pass the base rules; the fewer there are, the wider is the band. Null and empty
+    texts have no words and fail. Repeated rows are judged each; extra columns are ignored.
     """
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     measured = stage(measure_texts(docs, vocabulary).withColumn("base_failed", failed), "text-quality")
     quartiles = [F.percentile_approx(m, [0.25, 0.5, 0.75], 10_000).alias(f"{m}_q") for m in MEASURES]
+    length = F.floor(_CLASSES * F.log2("n_words"))
+    near = F.explode(F.array(length - 1, length, length + 1)).alias("length")
+    passed = measured.where(~F.col("base_failed")).select("language", *MEASURES, near)
     # Stored first, so that Spark knows how few rows there are and need not shuffle by language.
-    bands = stage(measured.where(~F.col("base_failed")).groupBy("language").agg(*quartiles), "language-bands")
+    bands = stage(passed.groupBy("language", "length").agg(F.count("*").alias("n_texts"), *quartiles), "language-bands")
 
     def inside(m: str):
         low, mid, high = (F.col(f"{m}_q")[i] for i in range(3))
         margin = F.greatest(spread * (high - low), least_width * mid, F.lit(0.01))
-        margin = margin * F.sqrt(F.greatest(F.lit(1.0), F.lit(500.0) / F.greatest("n_words", F.lit(1))))
+        margin = margin * (1 + _SAMPLING_ERROR / F.sqrt("n_texts"))
         return F.col(m).between(low - margin, high + margin)
 
     in_bands = inside(MEASURES[0]) & inside(MEASURES[1]) & inside(MEASURES[2])
-    judged = measured.join(bands, "language", "left").withColumn("kept", ~F.col("base_failed") & F.coalesce(in_bands, F.lit(False)))
+    judged = measured.withColumn("length", length).join(bands, ["language", "length"], "left").withColumn("kept", ~F.col("base_failed") & F.coalesce(in_bands, F.lit(False)))
     return judged.select("doc_id", *COUNTS, "base_failed", "kept", "language", *MEASURES)
 
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import re
 from collections import Counter
 
+import pytest
+
 from candlelab.llm.encoding import tokenizer_file
 from candlelab.llm.quality import judge_quality, run_quality_rules
 from tests.llm.conftest import documents
@@ -37,6 +40,20 @@ def test_good_documents_are_kept(spark, data_dir):
     assert sum(good) >= 0.98 * len(good)
 
 
+@pytest.mark.skipif(not os.path.isdir(f"{os.environ.get('TEST_DATA_DIR')}/sf0.1"), reason="needs enough labelled junk in every language")
+def test_junk_is_rejected_in_every_language(spark):
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}
+    kept = {}
+    for r in run_quality_rules(spark, folder).where("not base_failed").collect():
+        if r.doc_id in labels:
+            kept.setdefault((r.language, labels[r.doc_id]), []).append(r.kept)
+    assert {language for language, _ in kept} == {"en", "de", "es", "fr"}
+    for (language, quality), some in kept.items():
+        share = sum(some) / len(some)
+        assert share >= 0.98 if quality else share <= 0.5, (language, quality, share)
+
+
 def test_odd_texts(spark):
     texts = [None, "", " \n\x0b", "a b c a b c\na b c a b c\n\n", "é🙂 " * 60, "\x1c a\x85b", "word " * 20_000]
     rows = {r.doc_id: tuple(r)[1:6] for r in judge_quality(documents(spark, *texts), tokenizer_file("piece_bpe_32k.model")).collect()}
