@@ -18,7 +18,7 @@ HEX_RUN = r"[0-9a-f]{16,}"
 # Parts that mean nothing alone: account or client identifiers, long mixed strings, service addresses.
 WEAK = {
     "identifier": r"\b(?=[A-Z0-9]*[0-9])(?=[A-Z0-9]*[A-Z])[A-Z0-9]{16,32}\b",
-    "secret": r"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{32,128}={0,2}(?![A-Za-z0-9+/=_-])",
+    "secret": r"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{32,}={0,2}(?![A-Za-z0-9+/=_-])",
     "endpoint": r"\b(?:https?|s3|jdbc:[a-z0-9]+|postgres(?:ql)?|mongodb|redis|amqp)://[^\x00-\x20\"'<>]{4,}",
 }
 # The part of a credential that each kind of span can be.
@@ -58,18 +58,20 @@ def joined(spans: Column) -> Column:
 
 
 def link_parts(found: DataFrame, scope: int) -> DataFrame:
-    """``row, linked``: weak spans with complementary parts at most ``scope`` characters away in the same text.
+    """``row, linked``: weak spans with complementary parts with at most ``scope`` characters between them.
 
     A secret needs an identifier or an endpoint, an identifier needs a secret, and an endpoint needs both. Texts are
-    cut into stretches of ``scope`` characters, which hold few parts, so the join meets only neighbouring parts.
+    cut into stretches of ``scope`` characters, which hold few parts, so the join meets only neighbouring parts. A part
+    lies in every stretch that it touches.
     """
     role = F.create_map(*[F.lit(x) for pair in ROLE.items() for x in pair])
     weak = found.select("row", F.explode("weak").alias("span"))
     parts = found.where(F.size("weak") > 0).select("row", F.explode(F.concat("base", "weak")).alias("part"))
-    parts = parts.select("row", role[F.col("part.kind")].alias("role"), F.col("part.start").alias("at"), F.floor(F.col("part.start") / scope).alias("stretch"))
-    here = F.floor(F.col("span.start") / scope)
-    near = weak.withColumn("stretch", F.explode(F.array(here - 1, here, here + 1))).join(parts, ["row", "stretch"])
-    near = near.where(F.abs(F.col("at") - F.col("span.start")) <= scope).groupBy("row", "span").agg(F.collect_set("role").alias("roles"))
+    first, last = (lambda s: F.floor(F.col(f"{s}.start") / scope)), (lambda s: F.floor(F.col(f"{s}.end") / scope))
+    parts = parts.select("row", role[F.col("part.kind")].alias("role"), "part", F.explode(F.sequence(first("part"), last("part"))).alias("stretch"))
+    near = weak.withColumn("stretch", F.explode(F.sequence(first("span") - 1, last("span") + 1))).join(parts, ["row", "stretch"])
+    between = F.greatest(F.col("part.start") - F.col("span.end"), F.col("span.start") - F.col("part.end"))
+    near = near.where(between <= scope).groupBy("row", "span").agg(F.collect_set("role").alias("roles"))
     has = {r: F.array_contains("roles", r) for r in WEAK}
     complete = (
         F.when(F.col("span.kind") == "secret", has["identifier"] | has["endpoint"])

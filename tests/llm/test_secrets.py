@@ -49,5 +49,12 @@ def test_weak_parts_count_only_together(spark):
     assert kinds == {0: [], 1: ["endpoint", "identifier", "secret"], 2: []}
 
 
+def test_long_secrets(spark):
+    identifier, token = "ASIA5XK3Q9ZL7T2M4P8R", "wJalrXUtnFEMI7K9MDENGbPxRfiCYzz8" * 30
+    texts = [f"{identifier} {token}", f"{token} {identifier}", f"{identifier} {token} https://store.example.org/v1", token, identifier + " " * 401 + token]
+    kinds = {r.doc_id: sorted(s.kind for s in r.linked) for r in find_secrets(documents(spark, *texts)).collect()}
+    assert kinds == {0: ["identifier", "secret"], 1: ["identifier", "secret"], 2: ["identifier", "secret"], 3: [], 4: []}
+
+
 def test_empty_table(spark):
     assert find_secrets(documents(spark, "x").limit(0)).collect() == []
