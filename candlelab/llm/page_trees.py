@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -10,6 +11,10 @@ import numpy as np
 
 HIDDEN = frozenset("head script style noscript template title svg math iframe object select textarea button".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# What can stand in a page's head; anything else begins its body.
+IN_HEAD = frozenset("title style script noscript template meta link base".split())
+# Parts of drawings and formulas that hold ordinary elements; elsewhere in them, a block element ends them.
+HOLDS_BLOCKS = frozenset("foreignobject desc annotation-xml".split())
 BLOCKS = frozenset(
     "html body main article section nav header footer aside div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th "
     "blockquote pre figure figcaption form fieldset details summary address dialog center hr".split()
@@ -34,12 +39,17 @@ class Node:
 
 
 class PageTree(HTMLParser):
-    """Builds ``nodes`` in page order; unclosed and stray tags are tolerated, hidden elements left out."""
+    """Builds ``nodes`` in page order; unclosed and stray tags are tolerated, hidden elements left out.
+
+    ``hidden`` holds the open elements from the outermost hidden one on. An unclosed one ends with its parent, or
+    where an element begins that cannot stand in it.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.nodes = [Node("", -1, 0)]
         self.open, self.hidden, self.links = [0], [], 0
+        self.inline: Counter[str] = Counter()
         self.parts: list[str] = []
         self.linked = 0
         self.feed(html)
@@ -56,11 +66,30 @@ class PageTree(HTMLParser):
         self.nodes[node.parent].children.append(len(self.nodes))
         self.nodes.append(node)
 
+    def end_hidden_before(self, tag: str) -> None:
+        """End the hidden elements in which ``tag`` cannot begin."""
+        if self.hidden[0] == "head" and (tag == "body" or (len(self.hidden) == 1 and tag not in IN_HEAD)):
+            self.hidden.clear()
+        elif tag in ("button", "select") and tag in self.hidden:
+            del self.hidden[self.hidden.index(tag) :]
+        elif tag in BLOCKS:
+            for i in range(len(self.hidden) - 1, -1, -1):
+                if self.hidden[i] in HOLDS_BLOCKS:
+                    break
+                if self.hidden[i] in ("svg", "math"):
+                    del self.hidden[i:]
+                    break
+
     def handle_starttag(self, tag, attrs):
         if self.hidden:
-            if tag == self.hidden[-1] and tag not in VOID:
+            self.end_hidden_before(tag)
+        if self.hidden:
+            if tag not in VOID:
                 self.hidden.append(tag)
-        elif tag in HIDDEN:
+            return
+        if tag not in VOID and tag not in HIDDEN and tag not in BLOCKS:
+            self.inline[tag] += 1
+        if tag in HIDDEN:
             self.hidden.append(tag)
         elif tag in BLOCKS:
             self.end_text()
@@ -77,10 +106,16 @@ class PageTree(HTMLParser):
             self.parts.append(" ")
 
     def handle_endtag(self, tag):
+        if tag in self.hidden:
+            while self.hidden.pop() != tag:
+                pass
+            return
         if self.hidden:
-            if tag == self.hidden[-1] or (tag == "html"):
-                self.hidden.pop()
-        elif tag == "a":
+            if not self.inline[tag] and not any(self.nodes[i].tag == tag for i in self.open):
+                return
+            self.hidden.clear()
+        self.inline[tag] = max(0, self.inline[tag] - 1)
+        if tag == "a":
             self.links = max(0, self.links - 1)
         elif tag in BLOCKS:
             self.end_text()
@@ -90,6 +125,8 @@ class PageTree(HTMLParser):
                     pass
 
     def handle_data(self, data):
+        if self.hidden == ["head"] and data.strip():
+            self.hidden.clear()
         if not self.hidden:
             self.parts.append(data)
             if self.links:

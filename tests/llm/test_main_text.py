@@ -42,6 +42,24 @@ def test_stored_pages(spark, data_dir):
     assert len(wrong) <= 0.01 * len(rows), wrong[:5]
 
 
+def test_unclosed_hidden_elements_end():
+    pages = {
+        "<html><head><title>t</title><body><p>a</p></body></html>": ["a"],
+        "<head><title>t</title><meta charset=x><p>a</p>": ["a"],
+        "<head><noscript><p>x</p></noscript><link href=x>a": ["a"],
+        "<head><noscript><link href=x><body><p>a</p>": ["a"],
+        "<div><button>x</div><p>a</p>": ["a"],
+        "<div><select><option>x</div><p>a</p>": ["a"],
+        "<a><svg><path></a>a": ["a"],
+        "<svg><g><path><p>a</p>": ["a"],
+        "<div><button><div>x</div>x</button>a</div>": ["a"],
+        "<svg><foreignObject><div>x</div></foreignObject></svg>a": ["a"],
+        "<button>x<button>x</button>a": ["a"],
+    }
+    for page, texts in pages.items():
+        assert [n.text for n in PageTree(page).nodes if n.text] == texts, page
+
+
 def test_odd_pages(spark, model):
     pages = [None, "", "plain", "<", "<p>a<p>b", "<script>x</script>", "</div></p>", "<div>" * 3000 + "x", "<article><p>A&amp;B \n c&#233; <b>d</b>e, and so it went on for a while.</p><p>Next came the second part, as usual.</p></article>"]
     table = spark.createDataFrame(list(enumerate(pages)), "page_id int, html string").selectExpr("*", "'u' url", "1 text")
