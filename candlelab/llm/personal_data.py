@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlelab.llm.staging import map_slices
+from candlelab.llm.staging import map_slices, schema_of
 
 KINDS = ["email", "ip", "card", "phone"]
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -161,11 +162,11 @@ def mask(text: str, spans: list[Span]) -> str:
     return "".join(out) + text[done:]
 
 
-def scan_personal_data(docs: DataFrame, masked: bool = False) -> DataFrame:
+def scan_personal_data(docs: DataFrame, masked: bool = False, carried: Sequence[str] = ()) -> DataFrame:
     """``doc_id, plain, disguised`` per row of ``docs``, with spans in code points; ``masked`` adds the masked text.
 
-    Null and empty texts have no spans, and a null text stays null. Repeated rows are scanned each, and extra columns
-    are ignored.
+    Null and empty texts have no spans, and a null text stays null. Repeated rows are scanned each. The columns
+    named in ``carried`` are passed on with their rows, and others are ignored.
     """
 
     def step():
@@ -174,6 +175,7 @@ def scan_personal_data(docs: DataFrame, masked: bool = False) -> DataFrame:
             found = [find_personal_data(t) for t in texts]
             as_rows = [[[dict(zip(("kind", "start", "end"), s)) for s in part] for part in f] for f in found]
             columns = {"doc_id": batch.column("doc_id"), "plain": [f[0] for f in as_rows], "disguised": [f[1] for f in as_rows]}
+            columns |= {c: batch.column(c) for c in carried}
             return columns | {"masked": [t and mask(t, p + d) for t, (p, d) in zip(texts, found)]} if masked else columns
 
         return scanned
@@ -181,7 +183,8 @@ def scan_personal_data(docs: DataFrame, masked: bool = False) -> DataFrame:
     spans = "array<struct<kind:string,start:bigint,end:bigint>>"
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, plain {spans}, disguised {spans}" + (", masked string" if masked else "")
-    return map_slices(docs.select("doc_id", "text"), step, schema)
+    schema += f", {schema_of(docs, *carried)}" if carried else ""
+    return map_slices(docs.select("doc_id", "text", *carried), step, schema)
 
 
 def run_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

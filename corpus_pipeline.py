@@ -1,11 +1,14 @@
 """From raw documents to packed training sequences, one stage after another.
 
 Every stage takes the documents that the stage before it kept, stored as Parquet, and returns those it keeps, with the
-columns of ``documents``. The last returns the pieces of the packed sequences.
+columns of ``documents``. The last returns the pieces of the packed sequences. Rows are told apart by a number stored
+with them, so ``doc_id`` may be missing, or shared by several texts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,31 +21,46 @@ from candlelab.llm.quality import judge_quality
 from candlelab.llm.staging import stage
 
 
-def keep(docs: DataFrame, judged: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is in ``judged``."""
-    return docs.join(judged.select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+ROW = "stored_row"
+
+
+def keep(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], label: str) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` returns the ``doc_id`` of.
+
+    ``judge`` gets the rows with their number as ``doc_id``, and the id they came with as ``given_id``.
+    """
+    stored = stage(docs.withColumn(ROW, F.monotonically_increasing_id()), label)
+    kept = judge(stored.withColumnRenamed("doc_id", "given_id").withColumnRenamed(ROW, "doc_id"))
+    return stored.join(kept.select(F.col("doc_id").alias(ROW)), ROW, "left_semi").select(*docs.columns)
+
+
+def first_of_groups(rows: DataFrame) -> DataFrame:
+    """The row with the smallest ``given_id`` of each group of near duplicates; rows without one come last."""
+    groups = near_duplicates(rows, width=5, percent=80).join(rows.select("doc_id", "given_id"), "doc_id")
+    first = F.min(F.struct(F.col("given_id").isNull().alias("unnamed"), "given_id", "doc_id"))
+    return groups.groupBy("component_id").agg(first.alias("first")).select("first.doc_id")
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are too short, repeat themselves, or do not read like their language."""
-    return keep(docs, judge_quality(docs, tokenizer_file("piece_bpe_32k.model")).where("kept"))
+    return keep(docs, lambda rows: judge_quality(rows, tokenizer_file("piece_bpe_32k.model")).where("kept"), "rows-to-judge")
 
 
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group that shares at least 80% of its five-word shingles."""
-    return keep(docs, near_duplicates(docs, width=5, percent=80).where("kept"))
+    return keep(docs, first_of_groups, "rows-to-group")
 
 
 def benchmark_phrases(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item."""
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    return keep(docs, match_benchmark(docs, items).where("n_hit = 0"))
+    return keep(docs, lambda rows: match_benchmark(rows, items).where("n_hit = 0"), "rows-to-match")
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data by its kind; ``n_chars`` follows the new text."""
-    masked = scan_personal_data(docs, masked=True).select("doc_id", F.col("masked").alias("text"))
-    cleaned = docs.drop("text").join(masked, "doc_id")
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    cleaned = scan_personal_data(docs, masked=True, carried=others).withColumnRenamed("masked", "text")
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
