@@ -95,19 +95,23 @@ def token_counter(content: bytes) -> Callable[[str], int]:
 
 
 @functools.lru_cache(maxsize=2)
-def byte_level_encoder(content: bytes) -> Callable[[str], np.ndarray]:
-    """Token ids of a whole text under a byte-level vocabulary file, as unsigned 32-bit numbers.
-
-    The file's vocabulary is read as ranks by ``tiktoken``, which gives the ids of ``tokenizers`` several times
-    faster. Special tokens' strings in a text become their ids, as is that library's default.
-    """
+def byte_level_encoding(content: bytes):
+    """A byte-level vocabulary file as a ``tiktoken`` encoding, which gives the ids of ``tokenizers`` several times faster."""
     import tiktoken
 
     spec = json.loads(content)
     written = {c: b for b, c in byte_characters().items()}
     special = {t["content"]: t["id"] for t in spec["added_tokens"]}
     ranks = {bytes(written[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in special}
-    encoding = tiktoken.Encoding("file", pat_str=_BYTE_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    return tiktoken.Encoding("file", pat_str=_BYTE_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+
+def byte_level_encoder(content: bytes) -> Callable[[str], np.ndarray]:
+    """Token ids of a whole text under a byte-level vocabulary file, as unsigned 32-bit numbers.
+
+    Special tokens' strings in a text become their ids, as is the default of ``tokenizers``.
+    """
+    encoding = byte_level_encoding(content)
     return lambda text: encoding.encode_to_numpy(text, allowed_special="all")
 
 
