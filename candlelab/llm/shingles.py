@@ -54,9 +54,9 @@ def permutations(k: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def signature(shingles: np.ndarray, multipliers: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """MinHash signature: per hash function, the upper 32 bits of the smallest value over the set."""
+    """MinHash signature: per hash function, the smallest 64-bit value over the set."""
     best = np.full(len(multipliers), np.iinfo(np.uint64).max, np.uint64)
     for lo in range(0, len(shingles), 512):
         block = shingles[lo : lo + 512, None] * multipliers + offsets
         best = np.minimum(best, block.min(axis=0))
-    return (best >> np.uint64(32)).astype(np.uint32)
+    return best.view(np.int64)
