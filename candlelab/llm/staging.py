@@ -5,9 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
+from pyspark.sql.window import Window
 
 from candlelab.session import checkpoint_root, new_run_id
 
@@ -31,6 +34,22 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def number_rows(df: DataFrame, name: str) -> DataFrame:
+    """Add a number to each row that stays the same whenever the rows are read again.
+
+    It is made of the row's file and its place there, so rows of stored tables need no numbered copy; others are stored first.
+    """
+    try:
+        place = df.metadataColumn("_metadata")
+        located = df.select("*", place["file_path"].alias("_row_path"), place["row_index"].alias("_row_index"))
+    except AnalysisException:
+        return number_rows(stage(df, "rows-to-number"), name)
+    # One row per file, as many as Spark's driver lists for a scan anyway.
+    files = located.groupBy("_row_path").agg(F.max("_row_index").alias("last")).withColumn("_row_file", F.row_number().over(Window.orderBy("_row_path")))
+    files = stage(files.select("_row_path", F.shiftleft(F.col("_row_file").cast("long"), 36).alias("_row_file")), "file-numbers")
+    return located.join(files, "_row_path").withColumn(name, F.col("_row_file") + F.col("_row_index")).drop("_row_path", "_row_file", "_row_index")
+
+
 def map_slices(df: DataFrame, step: Callable[[], Callable[[pa.RecordBatch], dict]], schema: str) -> DataFrame:
     """Apply Python code to short slices of rows.
 
@@ -55,4 +74,4 @@ def schema_of(df: DataFrame, *columns: str) -> str:
     return ", ".join(f"`{c}` {fields[c].dataType.simpleString()}" for c in columns)
 
 
-__all__ = ["StructType", "map_slices", "schema_of", "stage", "stage_path"]
+__all__ = ["StructType", "map_slices", "number_rows", "schema_of", "stage", "stage_path"]
