@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, one stage after another.
 
 Every stage takes the documents that the stage before it kept, stored as Parquet, and returns those it keeps, with the
-columns of ``documents``. The last returns the pieces of the packed sequences. Rows are told apart by a number stored
-with them, so ``doc_id`` may be missing, or shared by several texts.
+columns of ``documents``. The last returns the pieces of the packed sequences. Rows are told apart by their place in the
+stored files, so ``doc_id`` may be missing, or shared by several texts.
 """
 
 from __future__ import annotations
@@ -18,20 +18,20 @@ from candlelab.llm.packing import pack_documents
 from candlelab.llm.personal_data import scan_personal_data
 from candlelab.llm.phrases import match_benchmark
 from candlelab.llm.quality import judge_quality
-from candlelab.llm.staging import stage
+from candlelab.llm.staging import number_rows, stage
 
 
 ROW = "stored_row"
 
 
-def keep(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], label: str) -> DataFrame:
+def keep(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows of ``docs`` that ``judge`` returns the ``doc_id`` of.
 
     ``judge`` gets the rows with their number as ``doc_id``, and the id they came with as ``given_id``.
     """
-    stored = stage(docs.withColumn(ROW, F.monotonically_increasing_id()), label)
-    kept = judge(stored.withColumnRenamed("doc_id", "given_id").withColumnRenamed(ROW, "doc_id"))
-    return stored.join(kept.select(F.col("doc_id").alias(ROW)), ROW, "left_semi").select(*docs.columns)
+    numbered = number_rows(docs, ROW)
+    kept = judge(numbered.withColumnRenamed("doc_id", "given_id").withColumnRenamed(ROW, "doc_id"))
+    return numbered.join(kept.select(F.col("doc_id").alias(ROW)), ROW, "left_semi").select(*docs.columns)
 
 
 def first_of_groups(rows: DataFrame) -> DataFrame:
@@ -43,18 +43,18 @@ def first_of_groups(rows: DataFrame) -> DataFrame:
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are too short, repeat themselves, or do not read like their language."""
-    return keep(docs, lambda rows: judge_quality(rows, tokenizer_file("piece_bpe_32k.model")).where("kept"), "rows-to-judge")
+    return keep(docs, lambda rows: judge_quality(rows, tokenizer_file("piece_bpe_32k.model")).where("kept"))
 
 
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group that shares at least 80% of its five-word shingles."""
-    return keep(docs, first_of_groups, "rows-to-group")
+    return keep(docs, first_of_groups)
 
 
 def benchmark_phrases(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item."""
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    return keep(docs, lambda rows: match_benchmark(rows, items).where("n_hit = 0"), "rows-to-match")
+    return keep(docs, lambda rows: match_benchmark(rows, items).where("n_hit = 0"))
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
