@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlelab.llm.encoding import read_tokenizer, token_counter, tokenizer_file
-from candlelab.llm.staging import map_slices, stage, stage_path
+from candlelab.llm.staging import map_slices, number_rows, stage, stage_path
 
 CACHE_SCHEMA = "digest binary, n_tokens long"
 
@@ -34,17 +34,16 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache_dir: str, keep_spacing:
     spark = docs.sparkSession
     content = read_tokenizer(tokenizer)
     path = f"{cache_dir.rstrip('/')}/{hashlib.sha256(content).hexdigest()[:16]}"
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = number_rows(docs, "text_row").select("text_row", "doc_id", F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.withColumn("digest", _digest(F.col("text"), keep_spacing))
-    sizes = stage(texts.select("doc_id", "digest", F.octet_length("text").cast("long").alias("n_bytes")), "text-digests")
+    sizes = stage(texts.select("text_row", "doc_id", "digest", F.octet_length("text").cast("long").alias("n_bytes")), "text-digests")
 
     # An empty append creates the cache on first use.
     spark.createDataFrame([], CACHE_SCHEMA).write.mode("append").parquet(path)
     known = spark.read.schema(CACHE_SCHEMA).parquet(path)
-    # One document stands for each missing digest, so that copies are not encoded again.
-    missing = sizes.join(known, "digest", "left_anti").groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-    same_id = F.col("t.doc_id").eqNullSafe(F.col("m.doc_id"))
-    chosen = texts.alias("t").join(missing.alias("m"), same_id & (F.col("t.digest") == F.col("m.digest")))
+    # One row stands for each missing digest, so that copies are not encoded again.
+    missing = sizes.join(known, "digest", "left_anti").groupBy("digest").agg(F.min("text_row").alias("text_row"))
+    chosen = texts.select("text_row", "text").join(missing, "text_row")
     shipped = spark.sparkContext.broadcast(content)
 
     def step():
@@ -55,7 +54,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache_dir: str, keep_spacing:
 
         return counted
 
-    fresh = map_slices(chosen.select("t.digest", "t.text"), step, CACHE_SCHEMA)
+    fresh = map_slices(chosen.select("digest", "text"), step, CACHE_SCHEMA)
     fresh.write.mode("append").parquet(path)
 
     counts = spark.read.schema(CACHE_SCHEMA).parquet(path).groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
