@@ -21,8 +21,10 @@ from candlelab.llm.encoding import byte_level_encoder, read_tokenizer, tokenizer
 from candlelab.llm.staging import map_slices, stage
 
 END_ID = 0
-# Running totals are taken per stretch and then over the totals of this many stretches.
+# Running totals are taken per stretch and then over the totals of all stretches. There are at least so many, and more
+# where a stretch would hold more tokens than this.
 STRETCHES = 4096
+STRETCH_TOKENS = 50_000_000
 
 
 def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -60,22 +62,24 @@ def lay_out(texts: DataFrame, length: int, quantum: int, targets: dict[str, floa
     """``row, start, length, sequence_id, offset``: where each piece of each text lies.
 
     ``texts`` has ``row, source, n``. ``targets`` gives sources their token shares; others, and all without it, get the
-    share they have in ``texts``. A source that runs out leaves its turns to the rest.
+    share they have in ``texts``. A source that runs out leaves its turns to the rest, and one with a target of 0 comes last.
     """
-    placed = texts.withColumn("stretch", F.pmod(F.xxhash64("row"), F.lit(STRETCHES // 16)))
-    placed = with_running_total(placed, ["source"], "stretch", ["row"], "n", "place")
     rates = texts.groupBy("source").agg(F.sum("n").cast("double").alias("tokens"))
     whole = rates.agg(F.sum("tokens")).first()[0] or 1.0
+    stretches = max(STRETCHES, int(whole // STRETCH_TOKENS))
+    placed = texts.withColumn("stretch", F.pmod(F.xxhash64("row"), F.lit(stretches // 16)))
+    placed = with_running_total(placed, ["source"], "stretch", ["row"], "n", "place")
     share = F.col("tokens") / whole
     for source, target in (targets or {}).items():
         share = F.when(F.col("source") == source, F.lit(float(target))).otherwise(share)
     rates = rates.select("source", "tokens", share.alias("share"))
-    last = rates.agg(F.max(F.col("tokens") / F.col("share"))).first()[0] or 1.0
+    last = rates.where("share > 0").agg(F.max(F.col("tokens") / F.col("share"))).first()[0] or 1.0
 
-    turns = placed.join(rates, "source").select("row", "source", "n", "place", "share", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1, F.lit(quantum).cast("long"))).alias("start"))
-    turn = (F.col("place") + F.col("start")) / F.col("share") / last
+    turns = placed.join(rates, "source").select("row", "source", "n", "place", "share", "tokens", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1, F.lit(quantum).cast("long"))).alias("start"))
+    place = F.col("place") + F.col("start")
+    turn = F.when(F.col("share") > 0, place / F.col("share") / last).otherwise(1 + place / F.col("tokens"))
     turns = turns.select("row", "source", "start", F.least(F.lit(quantum), F.col("n") - F.col("start")).alias("size"), turn.alias("turn"))
-    turns = turns.withColumn("stretch", F.floor(F.col("turn") * STRETCHES)).withColumn("all", F.lit(0))
+    turns = turns.withColumn("stretch", F.floor(F.col("turn") * stretches)).withColumn("all", F.lit(0))
     turns = with_running_total(turns, ["all"], "stretch", ["turn", "source", "row"], "size", "at")
 
     first, final = F.floor(F.col("at") / length), F.floor((F.col("at") + F.col("size") - 1) / length)

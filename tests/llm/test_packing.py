@@ -63,3 +63,6 @@ def test_windows_keep_the_mixture(spark):
             small[p.sequence_id] += p.length * (source[p.doc_id] == "small")
         for sequence in range(10):
             assert abs(small[sequence] - 256 * share) <= 64
+    pieces = pack_documents(docs, PATH, length=256, quantum=32, targets={"small": 0}).collect()
+    place = {s: [p.sequence_id * 256 + p.offset for p in pieces if source[p.doc_id] == s] for s in ("small", "big")}
+    assert len(place["small"]) and max(place["big"]) < min(place["small"])
