@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from bisect import bisect_right
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -149,7 +150,14 @@ def find_personal_data(text: str | None) -> tuple[list[Span], list[Span]]:
     if clear == text:
         return plain, []
     hidden = [(kind, starts[a], ends[b - 1]) for kind, a, b in plain_spans(clear)]
-    return plain, [h for h in hidden if not any(p[0] == h[0] and p[1] <= h[1] and h[2] <= p[2] for p in plain)]
+    # Plain spans of a kind don't overlap, so only the last to start no later can cover a disguised one.
+    own = {k: [(start, end) for kind, start, end in plain if kind == k] for k in KINDS}
+
+    def is_covered(kind: str, start: int, end: int) -> bool:
+        at = bisect_right(own[kind], start, key=lambda s: s[0])
+        return at > 0 and end <= own[kind][at - 1][1]
+
+    return plain, [h for h in hidden if not is_covered(*h)]
 
 
 def mask(text: str, spans: list[Span]) -> str:

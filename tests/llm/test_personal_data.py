@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import time
 
 from candlelab.llm.personal_data import find_personal_data, mask, passes_luhn, plain_spans, run_personal_data, scan_personal_data
 from tests.llm.conftest import documents
@@ -92,3 +93,14 @@ def test_rows_with_nulls_and_masking(spark):
     assert rows == {0: None, 1: "", 2: "to <email>.", 3: "é 🙂 <email>"}
     assert mask("ab", [("x", 0, 1), ("y", 0, 2)]) == "<y>"
     assert scan_personal_data(documents(spark, "x").limit(0)).collect() == []
+
+
+def test_very_many_addresses():
+    """Twice the addresses take about twice the time, also where one hidden character makes the text be read twice."""
+    seconds = []
+    for n in (20_000, 40_000):
+        started = time.monotonic()
+        plain, hidden = find_personal_data("jane\u200b@example.org " + "joe@example.com " * n)
+        seconds.append(time.monotonic() - started)
+        assert len(plain) == n and len(hidden) == 1
+    assert seconds[1] < 3 * seconds[0] + 1
