@@ -7,6 +7,8 @@ functions: regular expressions give spans, and an interval join links parts with
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,29 +27,58 @@ WEAK = {
 ROLE = {"assign": "secret", "access": "identifier", "hex": "secret"} | {k: k for k in WEAK}
 ORDER = list(ROLE)
 SPAN = "array<struct<kind:string,start:int,end:int>>"
+# Elements of an array whose totals are taken together.
+_GROUP = 256
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def running_totals(numbers: Column) -> Column:
+    """The sum of an array up to and including each element.
+
+    Higher-order functions copy what they carry from one element to the next, so no array is carried: totals are taken of
+    groups of elements, and then within each group.
+    """
+
+    def total(some: Column) -> Column:
+        return F.aggregate(some, F.lit(0), lambda done, n: done + n)
+
+    def of_groups(all_numbers: Column) -> Column:
+        groups = F.sequence(F.lit(0), F.floor((F.size(all_numbers) - 1) / _GROUP).cast("int"))
+
+        def group(at: Column) -> Column:
+            return F.slice(all_numbers, at * _GROUP + 1, F.lit(_GROUP))
+
+        def within(at: Column, totals: Column) -> Column:
+            before = total(F.slice(totals, F.lit(1), at))
+            return let(group(at), lambda own: let(before, lambda b: F.transform(own, lambda n, i: b + total(F.slice(own, F.lit(1), i + 1)))))
+
+        return let(F.transform(groups, lambda at: total(group(at))), lambda totals: F.flatten(F.transform(groups, lambda at: within(at, totals))))
+
+    return let(numbers, of_groups)
 
 
 def match_spans(text: Column, pattern: str, kind: str, group: int = 0, least: int = 0) -> Column:
     """Spans of all matches of ``pattern`` whose ``group`` has ``least`` characters; ends are exclusive.
 
-    A match starts after the matches before it and the text between them, so lengths give its position.
+    A match starts after the matches before it and the text between them, so running totals of lengths give its position.
     """
     quoted = F.lit(pattern)
-    parts = F.arrays_zip(
-        F.regexp_extract_all(text, quoted, F.lit(0)).alias("match"), F.regexp_extract_all(text, quoted, F.lit(group)).alias("value"),
-        F.transform(F.split(text, pattern, -1), F.length).alias("gap"),
-    )
-    empty = F.struct(F.lit(0).alias("end"), F.array().cast(SPAN).alias("spans"))
+    matches = F.transform(F.regexp_extract_all(text, quoted, F.lit(0)), F.length)
+    values = F.transform(F.regexp_extract_all(text, quoted, F.lit(group)), F.length)
 
-    def add(done: Column, part: Column) -> Column:
-        start = done["end"] + part["gap"]
-        end = start + F.coalesce(F.length(part["match"]), F.lit(0))
-        span = F.array(F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end")))
-        spans = F.when(F.length(part["value"]) >= least, F.concat(done["spans"], span)).otherwise(done["spans"])
-        return F.struct(end.alias("end"), spans.alias("spans"))
+    def located(lengths: Column) -> Column:
+        # After the last match comes one more stretch of text.
+        gaps = F.slice(F.transform(F.split(text, pattern, -1), F.length), F.lit(1), F.size(lengths))
+        ends = running_totals(F.zip_with(gaps, lengths, lambda g, n: g + n))
+        spans = F.zip_with(ends, lengths, lambda end, n: F.struct(F.lit(kind).alias("kind"), (end - n).alias("start"), end.alias("end")))
+        kept = F.filter(F.arrays_zip(spans.alias("span"), values.alias("size")), lambda s: s["size"] >= least)
+        return F.transform(kept, lambda s: s["span"])
 
-    found = F.aggregate(parts, empty, add, lambda done: done["spans"])
-    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(SPAN))
+    return F.when(text.rlike(pattern), let(matches, located)).otherwise(F.array().cast(SPAN))
 
 
 def joined(spans: Column) -> Column:
@@ -57,19 +88,28 @@ def joined(spans: Column) -> Column:
     return F.array_join(F.transform(F.sort_array(keyed), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def touched(spans: DataFrame, name: str, scope: int, reach: int = 0) -> DataFrame:
+    """One row per stretch of ``scope`` characters that the span ``name`` touches, or that lies up to ``reach`` further."""
+    first, last = F.floor(F.col(f"{name}.start") / scope) - reach, F.floor(F.col(f"{name}.end") / scope) + reach
+    return spans.withColumn("stretch", F.explode(F.sequence(first, last)))
+
+
 def link_parts(found: DataFrame, scope: int) -> DataFrame:
-    """``row, linked``: weak spans with complementary parts with at most ``scope`` characters between them.
+    """``row, linked``: weak spans outside base ones, with complementary parts with at most ``scope`` characters between them.
 
     A secret needs an identifier or an endpoint, an identifier needs a secret, and an endpoint needs both. Texts are
-    cut into stretches of ``scope`` characters, which hold few parts, so the join meets only neighbouring parts. A part
+    cut into stretches of ``scope`` characters, which hold few parts, so the joins meet only neighbouring parts. A part
     lies in every stretch that it touches.
     """
     role = F.create_map(*[F.lit(x) for pair in ROLE.items() for x in pair])
     weak = found.select("row", F.explode("weak").alias("span"))
-    parts = found.where(F.size("weak") > 0).select("row", F.explode(F.concat("base", "weak")).alias("part"))
-    first, last = (lambda s: F.floor(F.col(f"{s}.start") / scope)), (lambda s: F.floor(F.col(f"{s}.end") / scope))
-    parts = parts.select("row", role[F.col("part.kind")].alias("role"), "part", F.explode(F.sequence(first("part"), last("part"))).alias("stretch"))
-    near = weak.withColumn("stretch", F.explode(F.sequence(first("span") - 1, last("span") + 1))).join(parts, ["row", "stretch"])
+    base = found.where(F.size("weak") > 0).select("row", F.explode("base").alias("part"))
+    overlap = (F.col("part.start") < F.col("span.end")) & (F.col("span.start") < F.col("part.end"))
+    covered = touched(weak, "span", scope).join(touched(base, "part", scope), ["row", "stretch"]).where(overlap).select("row", "span").distinct()
+    weak = stage(weak.join(covered, ["row", "span"], "left_anti"), "weak-parts")
+
+    parts = touched(base.union(weak), "part", scope).select("row", "stretch", "part", role[F.col("part.kind")].alias("role"))
+    near = touched(weak, "span", scope, reach=1).join(parts, ["row", "stretch"])
     between = F.greatest(F.col("part.start") - F.col("span.end"), F.col("span.start") - F.col("part.end"))
     near = near.where(between <= scope).groupBy("row", "span").agg(F.collect_set("role").alias("roles"))
     has = {r: F.array_contains("roles", r) for r in WEAK}
@@ -94,12 +134,7 @@ def find_secrets(docs: DataFrame, scope: int = 400) -> DataFrame:
         match_spans(text, ASSIGNMENT, "assign", 2, 12), match_spans(text, ACCESS_KEY, "access", 0, 18), match_spans(text, HEX_RUN, "hex")
     )
     weak = F.concat(*[match_spans(text, pattern, kind) for kind, pattern in WEAK.items()])
-    rows = rows.select("row", "doc_id", base.alias("base"), weak.alias("weak"))
-
-    def free(span: Column) -> Column:
-        return ~F.exists("base", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
-
-    found = stage(rows.withColumn("weak", F.filter("weak", free)), "secret-parts")
+    found = stage(rows.select("row", "doc_id", base.alias("base"), weak.alias("weak")), "secret-parts")
     none = F.array().cast(SPAN)
     return found.join(link_parts(found, scope), "row", "left").select("doc_id", "base", F.coalesce("linked", none).alias("linked"))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import time
 
 from candlelab.llm.secrets import find_secrets, run_secret_spans
 from tests.llm.conftest import documents
@@ -56,5 +57,16 @@ def test_long_secrets(spark):
     assert kinds == {0: ["identifier", "secret"], 1: ["identifier", "secret"], 2: ["identifier", "secret"], 3: [], 4: []}
 
 
+def test_very_many_matches(spark):
+    """Twice the matches take about twice the time."""
+    token, seconds = "0123456789abcdef" * 2 + " ASIA5XK3Q9ZL7T2M4P8R ", []
+    for n in (20_000, 40_000):
+        started = time.monotonic()
+        (row,) = find_secrets(documents(spark, token * n)).collect()
+        seconds.append(time.monotonic() - started)
+        assert len(row.base) == n == len(row.linked) and row.base[-1].start == len(token) * (n - 1)
+    assert seconds[1] < 3 * seconds[0] + 2
+
+
 def test_empty_table(spark):
     assert find_secrets(documents(spark, "x").limit(0)).collect() == []
