@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from candlelab.llm.url_filters import RULES, judge_urls, labelled_urls, run_url_verdicts, train_url_model
+from candlelab.llm.url_filters import BLOCKED, RULES, judge_urls, labelled_urls, run_url_verdicts, train_url_model
 
 
 def expected(url):
@@ -31,9 +31,9 @@ def test_all_pages(spark, data_dir):
     for r in rows:
         host, path, rule, verdict = expected(urls[r.page_id])
         assert (r.host, r.path, r.rule) == (host, path, rule)
-        assert r.verdict == (verdict or ("block" if r.block_chance > 0.4 else "allow"))
+        assert r.verdict == (verdict or ("block" if r.block_chance > 0.65 else "allow"))
         if rule is None and host:
-            assert (r.verdict == "block") == bool(re.search("casino|bets|adult|spam|pills", host)), host
+            assert (r.verdict == "block") == bool(re.search("casino|bets|adult|spam|pills|ads-", host)), host
 
 
 def test_odd_urls(spark, model):
@@ -44,7 +44,29 @@ def test_odd_urls(spark, model):
     assert judge_urls(table.limit(0), RULES, model).collect() == []
 
 
+UNSEEN = {
+    "gambling": "grand-casino royal-roulette lottery-jackpot poker-night casino-win",
+    "betting": "free-bets tennis-betting daily-bets",
+    "adult": "adult-films adult-x porn-clips xxx-live",
+    "medicines": "cheap-pills viagra-store sleeping-pills",
+    "spam": "spam-farm backlinks-store spam-site",
+    "adverts": "ads-track adserver doubleclick banner-ads video-ads",
+    "trackers": "tracker visitor-tracking mail-tracker",
+    "replicas": "replica-rolex replica-shoes",
+    "swindles": "quick-loans free-prize crypto-money",
+    "piracy": "keygen-world torrents-hub warez-games",
+}
+WANTED = """
+red-barn postcards gardening history-notes beads leads-choir roadside railtrack-museum stadium spandau-news winery adelaide-times bakery
+potter-studio pillar-church lotus-yoga thunder-valley master-classes mathematics castle-tours
+""".split()
+
+
 def test_unseen_hosts(spark, model):
-    hosts = {"grand-casino.example": "block", "www.adult-films.example": "block", "red-barn.example": "allow", "letters.example": "allow"}
-    table = spark.createDataFrame([(h, f"https://{h}/en/5") for h in hosts], "page_id string, url string")
-    assert {r.page_id: r.verdict for r in judge_urls(table, (), model).collect()} == hosts
+    """Every kind of unwanted host is told from names that the labelled addresses lack, and wanted hosts stay allowed."""
+    known = {h.partition(".example")[0].rpartition(".")[2] for (h,) in labelled_urls(spark).select("host").collect()}
+    kinds = {h: k for k, hosts in UNSEEN.items() for h in hosts.split()} | dict.fromkeys(WANTED, "wanted")
+    assert set(UNSEEN) == set(BLOCKED) and not known & set(kinds)
+    table = spark.createDataFrame([(h, f"https://{h}.example.com/en/5") for h in kinds], "page_id string, url string")
+    wrong = {r.page_id: (kinds[r.page_id], round(r.block_chance, 2)) for r in judge_urls(table, (), model).collect() if (r.verdict == "block") == (kinds[r.page_id] == "wanted")}
+    assert not wrong
