@@ -151,6 +151,25 @@ def rsi_follow_through(
     return rows.select("date", "pair_id", "rsi", "daily_close", "next_close", "daily_volume", "next_volume")
 
 
+def rsi_trades(daily: DataFrame, indicators: DataFrame, buy_below: float = 30.0, sell_above: float = 70.0) -> DataFrame:
+    """Trades of a rule that buys on a day with a low RSI, and sells on the next day with a high one.
+
+    A pair holds one position at a time, so of days that ask for the same thing in a row only the first acts: signals that
+    repeat the one before are dropped, and every purchase is then followed by its sale. The sale is NULL while a
+    position is open. Days without a close above 0 are left out.
+    """
+    days = daily.select("pair_id", "date", "daily_close").where("daily_close > 0").join(indicators.select("pair_id", "date", "rsi"), ["pair_id", "date"])
+    signal = F.when(F.col("rsi") < F.lit(float(buy_below)), "buy").when(F.col("rsi") > F.lit(float(sell_above)), "sell")
+    w = Window.partitionBy("pair_id").orderBy("date")
+    signals = days.withColumn("signal", signal).where(F.col("signal").isNotNull())
+    acted = signals.withColumn("_before", F.lag("signal").over(w)).where(~F.col("signal").eqNullSafe(F.col("_before")))
+    trades = acted.select(
+        "pair_id", "signal", F.col("date").alias("buy_date"), F.col("daily_close").alias("buy_close"),
+        F.lead("date").over(w).alias("sell_date"), F.lead("daily_close").over(w).alias("sell_close"),
+    )
+    return trades.where(F.col("signal") == "buy").drop("signal").withColumn("trade_return", F.col("sell_close") / F.col("buy_close") - 1)
+
+
 def _month_start(date_col: str = "date"):
     return F.trunc(F.col(date_col), "month")
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlelab.operators import correlation, indicators, patterns, reports, rollups
+from candlelab.operators import correlation, indicators, patterns, prices, reports, rollups
 from candlelab.plans.inputs import candle_rows, candles, table, utc_midnight
 from candlelab.session import checkpoint_root, new_run_id
 from candlelab.sources import candle_files
@@ -219,6 +219,16 @@ def run_yearly_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.yearly_turnover(rollups.daily_activity(candles(spark, data_dir)))
 
 
+def run_market_turnover_in_dollars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly turnover of all markets in millions of dollars, converted at the price of the time."""
+    return prices.turnover_in_dollars(candles(spark, data_dir))
+
+
+def run_rsi_trade_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trade of buying at a low RSI and selling at a high one, per pair."""
+    return reports.rsi_trades(*_daily_and_indicators(spark, data_dir))
+
+
 def run_yearly_turnover_by_quote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly turnover in millions per quote asset."""
     return reports.yearly_turnover_by_quote(rollups.daily_activity(candles(spark, data_dir)))

@@ -154,6 +154,9 @@ def _with(*ctes: str) -> str:
     return "WITH " + ",".join(ctes)
 
 
+# All that the technical indicators build on, in order.
+INDICATOR_CTES = (CANDLES_CTE, DAILY_CTE, MINUTE_RETURNS_CTE, DAILY_RETURNS_CTE, INDICATORS_CTE)
+
 LOAD_MINUTE_CANDLES_SQL = _with(CANDLES_CTE) + "\nSELECT * FROM candles"
 
 BUILD_DAILY_CANDLES_SQL = _with(CANDLES_CTE, DAILY_CTE) + """
@@ -416,3 +419,28 @@ listed AS (SELECT pair_id, min(listed_on) AS listed_on FROM pair_registry GROUP
 SELECT s.pair_id, l.listed_on IS NOT NULL AS registered, l.listed_on, s.first_date, s.last_date,
        coalesce(s.first_date < l.listed_on, false) AS starts_before_listing
 FROM spans s LEFT JOIN listed l ON s.pair_id = l.pair_id"""
+
+MARKET_TURNOVER_IN_DOLLARS_SQL = _with(CANDLES_CTE) + """,
+quoted AS (SELECT *, split_part(pair_id, '-', -1) AS asset FROM candles),
+prices AS (SELECT left(pair_id, length(pair_id) - 5) AS asset, open_time, close AS price
+           FROM candles WHERE pair_id LIKE '%-USDT' AND close > 0),
+priced AS (
+    SELECT q.open_time, q.quote_asset_volume, CASE WHEN q.asset IN ('USDT', 'BUSD') THEN 1 ELSE p.price END AS price
+    FROM quoted q ASOF LEFT JOIN prices p ON q.asset = p.asset AND q.open_time >= p.open_time
+)
+SELECT CAST(year(timezone('UTC', open_time)) AS INTEGER) AS year, sum(quote_asset_volume * price) / 1000000.0 AS total_volume_millions,
+       count(quote_asset_volume) FILTER (WHERE price IS NULL) AS unpriced_candles
+FROM priced GROUP BY 1"""
+
+# A purchase is a low day without another low day since the last high one.
+RSI_TRADE_BACKTEST_SQL = _with(*INDICATOR_CTES, FOLLOW_CTE) + """,
+days AS (SELECT * FROM follow WHERE daily_close > 0),
+lows AS (
+    SELECT *, (SELECT max(h.date) FROM days h WHERE h.pair_id = d.pair_id AND h.date < d.date AND h.rsi > 70) AS last_high,
+           (SELECT min(h.date) FROM days h WHERE h.pair_id = d.pair_id AND h.date > d.date AND h.rsi > 70) AS sell_date
+    FROM days d WHERE rsi < 30
+)
+SELECT l.pair_id, l.date AS buy_date, l.daily_close AS buy_close, l.sell_date, s.daily_close AS sell_close,
+       s.daily_close / l.daily_close - 1 AS trade_return
+FROM lows l LEFT JOIN days s ON s.pair_id = l.pair_id AND s.date = l.sell_date
+WHERE NOT EXISTS (SELECT 1 FROM lows e WHERE e.pair_id = l.pair_id AND e.date < l.date AND (l.last_high IS NULL OR e.date > l.last_high))"""

@@ -11,12 +11,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from candlelab.operators import windows
-from candlelab.plans.inputs import table
+from candlelab.plans import historical
+from candlelab.plans.inputs import candle_rows, table
 from candlelab.schema import FEED_MESSAGE_SCHEMA
 from candlelab.session import checkpoint_root, new_run_id, table_root, use_utc
 from candlelab.sources import feed, topics
+from candlelab.sources.minute_table import extend_minute_table, load_minute_candles
+from candlelab.sources.tables import TableStore
 from candlelab.streaming import jobs
 from candlelab.streaming.sinks import newest_rows, read_stream_table, table_status
 
@@ -25,6 +29,9 @@ FEED_TABLE = "feed_messages.parque[t]"
 TOPIC_TABLE = "kafka_candles.parque[t]"
 
 
+BREAKOUT_COLUMNS = "capture_seq bigint, pair_id string, open_time timestamp, close double, band_date date, lower_band double, upper_band double"
+
+
 class LiveRun:
     """Folders of one live run: tables under the table root, checkpoints under the checkpoint root."""
 
@@ -121,6 +128,24 @@ def run_feed_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_extend_minute_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minute table of the candle files, extended and filled with finished candles of the feed."""
+    store = TableStore(spark)
+    load_minute_candles(candle_rows(spark, data_dir), store)
+    closed = feed.closed_candles(table(spark, data_dir, "feed_messages"), table(spark, data_dir, "pair_registry"))
+    return extend_minute_table(closed, store)
+
+
+def run_live_band_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live alerts for finished feed candles outside the latest daily bands of the stored indicator table."""
+    run = LiveRun(spark)
+    indicators = historical.run_build_technical_indicators(spark, data_dir)
+    closed = feed.closed_candles(feed_stream(spark, data_dir), table(spark, data_dir, "pair_registry"))
+    sink = run.table("band_breakouts")
+    _drain(jobs.start_band_breakouts(closed, indicators, sink, run.checkpoint("breakouts"), trigger="available_now"))
+    return read_stream_table(spark, sink, StructType.fromDDL(BREAKOUT_COLUMNS), batches=False)
+
+
 # Topic records ---------------------------------------------------------------------------------
 
 
@@ -156,10 +181,15 @@ def run_price_alerts_lookback_5(spark: SparkSession, data_dir: str) -> DataFrame
 # Live jobs -------------------------------------------------------------------------------------
 
 
-def stream_statistics(spark: SparkSession, data_dir: str, run: LiveRun, size: str = "5 minutes") -> DataFrame:
+def continue_statistics(records: DataFrame, run: LiveRun, size: str = "5 minutes") -> DataFrame:
+    """Take in what ``records`` holds beyond the last run's checkpoint, then stop; the stored table with its batch ids."""
     path = run.table(jobs.STATISTICS_TABLE)
-    _drain(jobs.start_window_statistics(topic_stream(spark, data_dir), path, run.checkpoint("statistics"), size, trigger="available_now"))
-    return read_stream_table(spark, path, windows.window_statistics(_decoded(spark, data_dir)).schema)
+    _drain(jobs.start_window_statistics(records, path, run.checkpoint("statistics"), size, trigger="available_now"))
+    return read_stream_table(run.spark, path, windows.window_statistics(topics.decode_candles(records)).schema)
+
+
+def stream_statistics(spark: SparkSession, data_dir: str, run: LiveRun, size: str = "5 minutes") -> DataFrame:
+    return continue_statistics(topic_stream(spark, data_dir), run, size)
 
 
 def stream_turnover(spark: SparkSession, data_dir: str, run: LiveRun, size: str = "5 minutes") -> DataFrame:

@@ -6,6 +6,8 @@ are built from epoch milliseconds so they do not depend on the session zone.
 
 from __future__ import annotations
 
+from candlelab.plans.historical_sql import CANDLES_CTE, INDICATOR_CTES
+
 # JSON types DuckDB reports for numbers, and for integers only.
 _INT_TYPES = "('UBIGINT', 'BIGINT')"
 _NUM_TYPES = "('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')"
@@ -91,7 +93,8 @@ SELECT window_start, window_end, symbol, avg_num_trades, avg_volume, moving_avg_
        CASE WHEN last_close > moving_avg_close THEN 'Increasing'
             WHEN last_close < moving_avg_close THEN 'Decreasing' ELSE 'Steady' END AS trend
 FROM (SELECT {_WINDOW_START.format(ms=300000)} AS window_start, {_WINDOW_END.format(ms=300000)} AS window_end, symbol,
-             avg(number_of_trades) AS avg_num_trades, avg(volume) AS avg_volume, avg(close) AS moving_avg_close,
+             avg(number_of_trades) AS avg_num_trades, avg(volume) AS avg_volume, 
+             greatest(min(close), least(max(close), avg(close))) AS moving_avg_close,
              stddev_samp(close) AS sd, arg_max_null(close, (event_time, capture_seq)) AS last_close
       FROM normalized GROUP BY 1, 2, 3)"""
 
@@ -161,7 +164,8 @@ SELECT window_start, window_end, pair_id, avg_num_trades, avg_volume, moving_avg
        CASE WHEN last_close > moving_avg_close THEN 'Increasing'
             WHEN last_close < moving_avg_close THEN 'Decreasing' ELSE 'Steady' END AS trend
 FROM (SELECT {_WINDOW_START.format(ms=300000)} AS window_start, {_WINDOW_END.format(ms=300000)} AS window_end, pair_id,
-             avg(num_trades) AS avg_num_trades, avg(volume) AS avg_volume, avg(close) AS moving_avg_close,
+             avg(num_trades) AS avg_num_trades, avg(volume) AS avg_volume, 
+             greatest(min(close), least(max(close), avg(close))) AS moving_avg_close,
              stddev_samp(close) AS sd,
              arg_max_null(close, (coalesce(epoch_ms(event_time), -9223372036854775807), "partition", "offset")) AS last_close
       FROM {source} WHERE open_time IS NOT NULL GROUP BY 1, 2, 3)"""
@@ -226,3 +230,27 @@ FROM (SELECT DISTINCT {_WINDOW_START.format(ms=300000)}, pair_id FROM decoded WH
 UNION ALL
 SELECT 'real_time_volume_stats', count(*), count(*)
 FROM (SELECT DISTINCT {_WINDOW_START.format(ms=300000)} FROM decoded WHERE open_time IS NOT NULL)"""
+
+CLOSED_CANDLES_CTE = """
+listed AS (SELECT symbol, min(pair_id) AS pair_id FROM pair_registry GROUP BY symbol HAVING count(*) = 1),
+closed_candles AS (
+    SELECT n.*, l.pair_id
+    FROM normalized n JOIN checked c ON n.capture_seq = c.capture_seq JOIN listed l ON n.symbol = l.symbol
+    WHERE json_type(c.j, '$.data.k.x') = 'BOOLEAN' AND json_extract_string(c.j, '$.data.k.x') = 'true'
+)"""
+
+EXTEND_MINUTE_HISTORY_SQL = "WITH" + CANDLES_CTE + "," + FEED_CTE + "," + CLOSED_CANDLES_CTE + """
+SELECT * FROM candles
+UNION ALL
+SELECT pair_id, open_time, open, high, low, close, volume, quote_asset_volume, number_of_trades,
+       taker_buy_base_asset_volume, taker_buy_quote_asset_volume
+FROM (SELECT * FROM closed_candles
+      QUALIFY row_number() OVER (PARTITION BY pair_id, open_time ORDER BY event_time DESC, capture_seq DESC) = 1) f
+WHERE NOT EXISTS (SELECT 1 FROM candles c WHERE c.pair_id = f.pair_id AND c.open_time = f.open_time)"""
+
+LIVE_BAND_BREAKOUTS_SQL = "WITH" + ",".join([*INDICATOR_CTES, FEED_CTE, CLOSED_CANDLES_CTE]) + """
+SELECT f.capture_seq, f.pair_id, f.open_time, f.close, i.date AS band_date, i.lower_band, i.upper_band
+FROM closed_candles f JOIN indicators i ON f.pair_id = i.pair_id
+WHERE i.date = (SELECT max(e.date) FROM indicators e
+                WHERE e.pair_id = f.pair_id AND e.date < CAST(timezone('UTC', f.open_time) AS DATE))
+  AND (f.close > i.upper_band OR f.close < i.lower_band)"""

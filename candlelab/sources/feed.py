@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from candlelab.functions import millis_to_timestamp
 from candlelab.schema import FEED_KLINE_FIELDS
-from candlelab.sources.registry import routed_symbols
+from candlelab.sources.registry import listed_symbols, routed_symbols
 
 DEFAULT_TOPIC = "btc-usdt"
 # A decimal number as text: optional sign, digits with an optional fraction, optional exponent.
@@ -83,8 +83,11 @@ def _number_or_decimal_text(v: Column, path: str) -> Column:
     return F.coalesce(F.try_variant_get(v, path, "string").rlike(DECIMAL_TEXT), F.lit(False))
 
 
-def parse_feed(messages: DataFrame) -> DataFrame:
-    """Add ``accepted`` and the typed record fields (NULL when not accepted) to each feed message."""
+def parse_feed(messages: DataFrame, with_closed: bool = False) -> DataFrame:
+    """Add ``accepted`` and the typed record fields (NULL when not accepted) to each feed message.
+
+    ``with_closed`` adds ``is_closed``: whether the message says, as a JSON boolean, that its minute is over.
+    """
     rows = with_parsed_json(messages, F.col("payload"))
     v = F.col("_v")
     # A path below ``data`` or ``k`` only resolves inside an object, so the
@@ -105,6 +108,9 @@ def parse_feed(messages: DataFrame) -> DataFrame:
         **{f"_{name}": F.try_variant_get(v, f"$.data.k.{key}", "double") for key, name in FEED_KLINE_FIELDS},
         "_number_of_trades": F.try_variant_get(v, "$.data.k.n", "bigint"),
     }
+    if with_closed:
+        closed = F.try_variant_get(v, "$.data.k.x", "boolean") & (json_type(v, "$.data.k.x") == "BOOLEAN")
+        raw["_is_closed"] = F.coalesce(closed, F.lit(False))
     rows = with_evaluated(rows, raw)
     accepted = F.col("_accepted")
 
@@ -119,12 +125,23 @@ def parse_feed(messages: DataFrame) -> DataFrame:
         field("open_ms"),
         *[field(name) for _, name in FEED_KLINE_FIELDS],
         field("number_of_trades"),
+        *([F.col("_is_closed").alias("is_closed")] if with_closed else []),
     )
 
 
 def normalize_feed(messages: DataFrame) -> DataFrame:
     """Accepted messages as typed candle records, one row per message (repeats included)."""
-    parsed = parse_feed(messages).where(F.col("accepted"))
+    return _records(parse_feed(messages).where(F.col("accepted")))
+
+
+def closed_candles(messages: DataFrame, registry: DataFrame) -> DataFrame:
+    """Records of finished minutes with their ``pair_id``, of symbols that belong to one listed pair; repeats included."""
+    # Before parsing, texts without the flag's key are left out; the flag itself is read from the parsed message.
+    parsed = parse_feed(messages.where(F.contains("payload", F.lit("true"))), with_closed=True)
+    return _records(parsed.where("accepted AND is_closed")).join(listed_symbols(registry), "symbol")
+
+
+def _records(parsed: DataFrame) -> DataFrame:
     return parsed.select(
         "capture_seq",
         "symbol",

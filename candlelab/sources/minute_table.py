@@ -58,6 +58,23 @@ def merge_minute_candles(current: DataFrame, batch_raw: DataFrame) -> DataFrame:
     return kept.unionByName(fresh)
 
 
+def feed_candles(closed: DataFrame) -> DataFrame:
+    """One candle per pair and minute from finished feed records: the one with the latest event, then capture."""
+    measures = F.struct(*[F.col(c) for c in MEASURE_COLUMNS])
+    newest = closed.where(F.col("open_time").isNotNull()).groupBy("pair_id", "open_time").agg(F.max_by(measures, F.struct("event_time", "capture_seq")).alias("_r"))
+    return newest.select("pair_id", "open_time", "_r.*").select(*MINUTE_COLUMNS)
+
+
+def extend_minute_table(closed: DataFrame, store: TableStore, run_id: str | None = None) -> DataFrame:
+    """Add the minutes that the stored table lacks from finished feed records, and store the result as its new snapshot.
+
+    Minutes that the table has stay as they are, so adding the same records again changes nothing.
+    """
+    current = read_minute_table(store)
+    added = feed_candles(closed).join(current.select("pair_id", "open_time"), ["pair_id", "open_time"], "left_anti")
+    return _write(current.unionByName(added), store, run_id)
+
+
 def merge_into_minute_table(batch_raw: DataFrame, store: TableStore, run_id: str | None = None) -> DataFrame:
     """Merge a batch into the stored minute table and store the result as its new snapshot."""
     return _write(merge_minute_candles(read_minute_table(store), batch_raw), store, run_id)

@@ -9,11 +9,15 @@ format with the same columns works in its place.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.window import Window
 
+from candlelab.functions import utc_date
 from candlelab.operators import windows
 from candlelab.sources.feed import DEFAULT_TOPIC, route_candles
 from candlelab.sources.topics import decode_candles
@@ -88,6 +92,47 @@ def start_price_alerts(
     return apply_trigger(writer, trigger).start(sink_path)
 
 
+def band_periods(indicators: DataFrame) -> DataFrame:
+    """Bands with the days they hold for, ``band_date < day <= band_until``, one row per month that these days touch.
+
+    A pair's latest bands hold for ever. They are listed up to the month after the last date of all, which stands for
+    every later month.
+    """
+    until = F.lead("date").over(Window.partitionBy("pair_id").orderBy("date"))
+    rows = indicators.select("pair_id", F.col("date").alias("band_date"), until.alias("band_until"), "lower_band", "upper_band")
+    last = F.add_months(F.trunc(F.lit(last_date(indicators)), "month"), 1)
+    months = F.sequence(F.trunc("band_date", "month"), F.coalesce(F.trunc("band_until", "month"), last), F.expr("INTERVAL 1 MONTH"))
+    return rows.withColumn("month", F.explode(months))
+
+
+def last_date(indicators: DataFrame) -> dt.date:
+    return indicators.agg(F.max("date")).first()[0] or dt.date(1970, 1, 1)
+
+
+def start_band_breakouts(
+    candles: DataFrame,
+    indicators: DataFrame,
+    sink_path: str,
+    checkpoint: str,
+    trigger: str = "5 minutes",
+) -> StreamingQuery:
+    """Emit finished feed candles that closed outside their pair's latest earlier daily bands, as they arrive.
+
+    ``candles`` is a stream of records with ``capture_seq, pair_id, open_time, close``, ``indicators`` a stored table, read
+    as it stands when the job starts. A candle meets only the bands of its month. The file sink's commit log keeps each
+    alert exactly once across restarts.
+    """
+    last = F.add_months(F.trunc(F.lit(last_date(indicators)), "month"), 1)
+    day = utc_date("open_time")
+    rows = candles.select("capture_seq", "pair_id", "open_time", "close", day.alias("day"), F.least(F.trunc(day, "month"), last).alias("month"))
+    in_period = (F.col("day") > F.col("band_date")) & (F.col("band_until").isNull() | (F.col("day") <= F.col("band_until")))
+    outside = (F.col("close") > F.col("upper_band")) | (F.col("close") < F.col("lower_band"))
+    alerts = rows.join(band_periods(indicators), ["pair_id", "month"]).where(in_period & outside)
+    alerts = alerts.select("capture_seq", "pair_id", "open_time", "close", "band_date", "lower_band", "upper_band")
+    writer = alerts.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
+    return apply_trigger(writer, trigger).start(sink_path)
+
+
 def _lookback_alerts(decoded: DataFrame, threshold_pct: float, lookback_minutes: int, delay: str) -> DataFrame:
     rows = decoded.where(F.col("open_time").isNotNull() & F.col("close").isNotNull())
     rows = rows.withColumn("_minute", F.date_trunc("minute", "open_time")).withWatermark("_minute", delay)
