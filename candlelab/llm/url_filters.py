@@ -141,7 +141,7 @@ def labelled_urls(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([(h, s + p, y) for h, s, p, y in rows], "host string, path string, label double")
 
 
-def judge_urls(pages: DataFrame, rules: tuple[Rule, ...], model: PipelineModel, limit: float = 0.65) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: tuple[Rule, ...], model: PipelineModel, limit: float = 0.6) -> DataFrame:
     """``page_id, host, path, rule, verdict, block_chance`` of every row of ``pages`` (``page_id``, ``url``).
 
     A URL gets the verdict of its longest rule, and otherwise ``block`` if the model's chance exceeds ``limit``. URLs that

@@ -31,7 +31,7 @@ def test_all_pages(spark, data_dir):
     for r in rows:
         host, path, rule, verdict = expected(urls[r.page_id])
         assert (r.host, r.path, r.rule) == (host, path, rule)
-        assert r.verdict == (verdict or ("block" if r.block_chance > 0.65 else "allow"))
+        assert r.verdict == (verdict or ("block" if r.block_chance > 0.6 else "allow"))
         if rule is None and host:
             assert (r.verdict == "block") == bool(re.search("casino|bets|adult|spam|pills|ads-", host)), host
 
