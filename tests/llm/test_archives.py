@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 
+import pytest
+
 from candlelab.llm.archives import read_archive, run_archived_pages, write_archive
 
 
@@ -38,3 +41,32 @@ def test_odd_payloads(spark, tmp_path):
     ]
     write_archive(pages.limit(0), f"{tmp_path}/b")
     assert read_archive(spark, f"{tmp_path}/b").collect() == []
+
+
+def record(number, block, kind="response", **headers):
+    """A record as other writers lay it out."""
+    given = {"WARC-Type": kind, "WARC-Record-ID": f"<urn:uuid:{number}>", "Content-Length": len(block)} | headers
+    return b"WARC/1.0\r\n" + "".join(f"{k}: {v}\r\n" for k, v in given.items()).encode() + b"\r\n" + block + b"\r\n\r\n"
+
+
+def test_archives_of_other_writers(spark, tmp_path):
+    http = {"Content-Type": "application/http;msgtype=response"}
+    pages = [b"<p>one</p>", b"WARC/1.0 in a page, WARC/1.", b"", b"\xff\x00 no text \r\n\r\n" * 5000]
+    records = [record(0, b"software: x\r\n", "warcinfo")] + [record(i, b"HTTP/1.1 200 OK\r\nA: b\r\n\r\n" + p, **http) for i, p in enumerate(pages, 1)]
+    (tmp_path / "members.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(b"".join(records)))
+    rows = read_archive(spark, str(tmp_path)).collect()
+    expected = [("urn:uuid:0", "warcinfo", b"software: x\r\n")] + [(f"urn:uuid:{i}", "response", p) for i, p in enumerate(pages, 1)]
+    assert sorted((r.page_id, r.record_type, bytes(r.payload)) for r in rows) == sorted(expected * 2)
+    (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(records[1][:-20]))
+    with pytest.raises(Exception, match="ends within a record"):
+        read_archive(spark, str(tmp_path)).collect()
+
+
+def test_record_ids_differ_between_archives(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "u", "x")], "page_id int, url string, html string")
+    ids = set()
+    for name in "ab":
+        write_archive(pages, f"{tmp_path}/{name}")
+        ids |= {r.value for r in spark.read.text(f"{tmp_path}/{name}").collect() if r.value.startswith("WARC-Record-ID")}
+    assert len(ids) == 2
