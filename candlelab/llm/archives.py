@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlelab.llm.staging import map_slices, stage_path
+from candlelab.llm.staging import map_slices, stage, stage_path
 from candlelab.session import new_run_id
 
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -172,6 +172,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Give each revisit record the payload size of the response with its digest; payloads themselves stay put."""
     headers = records.select("page_id", "record_type", "refers_to", "digest", F.octet_length("payload").cast("long").alias("bytes"))
+    # Stored, so that the archives are read once.
+    headers = stage(headers, "record-headers")
     responses = headers.where("record_type = 'response'").groupBy("digest").agg(F.max("bytes").alias("payload_bytes"))
     revisits = headers.where("record_type = 'revisit'").drop("bytes").join(responses, "digest", "left")
     return headers.where("record_type = 'response'").withColumnRenamed("bytes", "payload_bytes").unionByName(revisits)
