@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 
 from candlelab.operators import correlation, patterns, reports
+from candlelab.operators.prices import latest_earlier
 from candlelab.sources.candle_files import clean_candles
 from tests.conftest import utc
 from tests.helpers import candle_rows, daily_closes
@@ -132,3 +134,28 @@ def test_quarterly_change(spark):
     )
     q = correlation.quarterly_correlation_change(monthly).orderBy("year", "quarter").collect()
     assert [(round(x.avg_quarter_correlation, 6), round(x.correlation_change, 6)) for x in q] == [(0.4, 0.0), (0.9, 0.5)]
+
+
+def test_rsi_trades_hold_one_position_and_leave_the_last_open(spark):
+    values = [(80, 1.0), (20, 10.0), (10, 5.0), (50, 6.0), (75, 15.0), (90, 20.0), (25, 0.0), (29, 8.0), (30, 9.0), (70, 9.0)]
+    days = [("A-USDT", dt.date(2020, 1, i), close, float(rsi)) for i, (rsi, close) in enumerate(values, 1)]
+    table = spark.createDataFrame(days, "pair_id string, date date, daily_close double, rsi double")
+    got = [tuple(r) for r in reports.rsi_trades(table, table).orderBy("buy_date").collect()]
+    assert got == [
+        ("A-USDT", dt.date(2020, 1, 2), 10.0, dt.date(2020, 1, 5), 15.0, 0.5),
+        ("A-USDT", dt.date(2020, 1, 8), 8.0, None, None, None),
+    ]
+
+
+def test_latest_earlier_price_matches_a_plain_search(spark):
+    rng = random.Random(2)
+    start = dt.datetime(2020, 1, 1)
+
+    def times(n):
+        return sorted({(rng.choice("ab"), start + dt.timedelta(hours=rng.randrange(24 * 40))) for _ in range(n)})
+
+    prices = [(k, t, float(i)) for i, (k, t) in enumerate(times(30))]
+    rows = [(k, t, i) for i, (k, t) in enumerate(times(300))]
+    got = latest_earlier(spark.createDataFrame(rows, "key string, at timestamp, n long"), spark.createDataFrame(prices, "key string, at timestamp, price double"), "key", "at", "price")
+    expected = {n: max(((pt, p) for pk, pt, p in prices if pk == k and pt <= t), default=(None, None))[1] for k, t, n in rows}
+    assert {r.n: r.price for r in got.collect()} == expected

@@ -220,3 +220,33 @@ def test_taker_job_goes_on_after_an_unusable_batch_and_counts_no_equal_value(spa
     _write_files(spark, src, [[(b"1", b"cut {", "btc-usdt", 0, 0, BASE, 0)], [_record(i, 1, 1.0, tq=0.1) for i in range(1, 50)]])
     jobs.start_taker_surges(_stream(spark, src), out, hist, ck, trigger="available_now").awaitTermination()
     assert [r.count_above_avg for r in spark.read.parquet(out).collect()] == [0]
+
+
+def test_flat_windows_are_steady(spark, tmp_path):
+    """The computed mean of equal closes can lie a little beside them."""
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    _write_files(spark, src, [[_record(i, i, 0.1) for i in range(3)]])
+    jobs.start_window_statistics(_stream(spark, src), out, ck, trigger="available_now").awaitTermination()
+    assert [r.trend for r in spark.read.parquet(out).collect()] == ["Steady"]
+    assert windows.window_statistics(decode_candles(spark.read.parquet(src).drop("batch"))).first().trend == "Steady"
+
+
+def test_band_breakouts_take_the_latest_earlier_bands_once(spark, tmp_path):
+    src, out, ck = (str(tmp_path / n) for n in ("src", "out", "ck"))
+    day = dt.date(2024, 1, 30)
+    bands = [("A-USDT", day, 1.0, 2.0), ("A-USDT", day + dt.timedelta(3), 5.0, 6.0), ("B-USDT", day, None, None), ("B-USDT", day - dt.timedelta(9), 1.0, 2.0)]
+    indicators = spark.createDataFrame(bands, "pair_id string, date date, lower_band double, upper_band double")
+    schema = "capture_seq long, pair_id string, open_time timestamp, close double"
+
+    def run(rows):
+        times = [(i, pair, dt.datetime(2024, month, d, 5, tzinfo=dt.timezone.utc), close) for i, pair, month, d, close in rows]
+        spark.createDataFrame(times, schema).write.mode("append").parquet(src)
+        stream = spark.readStream.schema(schema).parquet(src)
+        jobs.start_band_breakouts(stream, indicators, out, ck, trigger="available_now").awaitTermination()
+        return {r.capture_seq: r.band_date for r in spark.read.parquet(out).collect()}, spark.read.parquet(out).count()
+
+    # On the day of new bands the earlier ones count; B has no bands on its latest day, and C none at all.
+    first = [(1, "A-USDT", 1, 30, 9.0), (2, "A-USDT", 2, 2, 5.5), (3, "A-USDT", 2, 3, 5.5), (4, "B-USDT", 2, 1, 9.0), (5, "C-USDT", 2, 1, 9.0)]
+    assert run(first) == ({2: day}, 1)
+    later = day + dt.timedelta(3)
+    assert run([(6, "A-USDT", 12, 1, 7.0), (7, "A-USDT", 12, 1, 6.0)]) == ({2: day, 6: later}, 2)

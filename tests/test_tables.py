@@ -6,9 +6,11 @@ import datetime as dt
 
 import pytest
 
-from candlelab.sources.minute_table import MINUTE_TABLE, load_minute_candles, merge_into_minute_table
+from candlelab.plans import inputs
+from candlelab.sources import feed
+from candlelab.sources.minute_table import MINUTE_TABLE, extend_minute_table, load_minute_candles, merge_into_minute_table
 from candlelab.sources.tables import TableStore
-from tests.conftest import utc
+from tests.conftest import sorted_rows, utc
 from tests.helpers import candle_rows
 
 
@@ -96,3 +98,12 @@ def test_refreshed_daily_tables_equal_their_own_rollups(spark, data_root, tmp_pa
         columns = ["pair_id", "date", *exact[name]]
         assert tables[name].select(*columns).exceptAll(wanted.select(*columns)).isEmpty()
         assert tables[name].count() == wanted.count() > 0
+
+
+def test_adding_the_same_feed_again_changes_nothing(spark, tmp_path, data_root):
+    data_dir, store = f"{data_root}/sf0.001", TableStore(spark, str(tmp_path))
+    load_minute_candles(inputs.candle_rows(spark, data_dir), store)
+    closed = feed.closed_candles(inputs.table(spark, data_dir, "feed_messages"), inputs.table(spark, data_dir, "pair_registry"))
+    once = sorted_rows(extend_minute_table(closed, store).collect())
+    assert len(once) > load_minute_candles(inputs.candle_rows(spark, data_dir), TableStore(spark, f"{tmp_path}/plain")).count()
+    assert sorted_rows(extend_minute_table(closed, store).collect()) == once
