@@ -26,7 +26,7 @@ from candlelab.llm.encoding import byte_level_encoding, piece_encoder, read_toke
 from candlelab.llm.staging import stage
 
 # A block of documents is closed once it has this many tokens of the second vocabulary.
-BLOCK_TOKENS = 250_000
+BLOCK_TOKENS = 150_000
 # So many ends around a stretch's middle are tried before all of them are looked at.
 _NEAR_TRIES = 8
 
@@ -91,9 +91,11 @@ def shared_cuts(a: np.ndarray, b: np.ndarray, a_to: np.ndarray, b_to: np.ndarray
         # Ends are tried from the middle outwards: middle, middle + 1, middle - 1, and so on.
         at = middle + np.where(tries & 1, (tries + 1) >> 1, -(tries >> 1))
         whole = (last == a_from) | (b_to - b_from == 1) | (at < a_from)
-        inside = ~whole & (at < last)
-        found = np.searchsorted(b, a[np.where(inside, at, 0)])
-        cut = inside & (b[found] == a[at * inside])
+        tried = np.flatnonzero(~whole & (at < last))
+        ends = a[at[tried]]
+        found, cut = np.zeros_like(at), np.zeros(len(at), bool)
+        found[tried] = np.searchsorted(b, ends)
+        cut[tried] = b[found[tried]] == ends
         for s in np.flatnonzero(~cut & ~whole & (tries == _NEAR_TRIES)):
             # Nothing near the middle: look at all ends of this stretch, and take the nearest.
             ends = a[a_from[s] : last[s]]
@@ -144,10 +146,15 @@ def align_block(texts: list[tuple[Tokens, Tokens]], endings: list[str], first_id
     written, text_ends = list(map(endings.__getitem__, order.tolist())), (to[0] + to[1]).tolist()
     groups = ["".join(written[lo:hi])[:-1] for lo, hi in zip([0, *text_ends], text_ends)]
 
-    own = ends[0][np.searchsorted(ends[0], ends[1])] != ends[1]
-    every_end = np.sort(np.concatenate([ends[0], ends[1][own]]), kind="stable")
-    left, right = (i[np.searchsorted(e, every_end)] for i, e in zip(ids, ends))
-    return groups, np.diff(np.searchsorted(a_cuts, to[0]) + 1, prepend=0), left << 32 | right, np.diff(np.searchsorted(every_end, size) + 1, prepend=0)
+    # Places of both sides' ends in their common order; each place is a stretch, and so a link.
+    before = np.searchsorted(ends[0], ends[1])
+    own = ends[0][before] != ends[1]
+    first_end, second_end = np.ones(len(ids[0]) + own.sum(), bool), np.zeros(len(ids[0]) + own.sum(), bool)
+    places = before + np.cumsum(own) - own
+    second_end[places] = True
+    first_end[places[own]] = False
+    left, right = (i[np.cumsum(is_end) - is_end] for i, is_end in zip(ids, (first_end, second_end)))
+    return groups, np.diff(np.searchsorted(a_cuts, to[0]) + 1, prepend=0), left << 32 | right, np.diff(places[to[1] - 1] + 1, prepend=0)
 
 
 def align_texts(docs: DataFrame, first: str, second: str, with_groups: bool) -> DataFrame:
