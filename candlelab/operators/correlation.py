@@ -132,6 +132,11 @@ def _correlate_block(pdf: pd.DataFrame) -> pd.DataFrame:
     )
 
 
+def block_count(n_pairs: int, per_block: int = 1000) -> int:
+    """Blocks in which a month's pairs are compared, so that two of them hold at most about a million couples."""
+    return max(1, -(-n_pairs // per_block))
+
+
 def monthly_correlation(daily: DataFrame, pairs: Sequence[str] | None = None, blocks: int = 4) -> DataFrame:
     """Pearson correlation of daily mean closes for each couple of pairs and calendar month.
 

@@ -188,9 +188,14 @@ def run_daily_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # Correlation ----------------------------------------------------------------------------------
 
 
+def _all_pairs_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    n_pairs = candle_rows(spark, data_dir).select("source_file").distinct().count()
+    return correlation.monthly_correlation(rollups.daily_candles(candles(spark, data_dir)), blocks=correlation.block_count(n_pairs))
+
+
 def run_monthly_correlation_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly correlation for every couple of pairs in the candle files."""
-    return correlation.monthly_correlation(rollups.daily_candles(candles(spark, data_dir)))
+    return _all_pairs_correlation(spark, data_dir)
 
 
 def run_quarterly_correlation_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,8 +207,7 @@ def run_quarterly_correlation_change(spark: SparkSession, data_dir: str) -> Data
 
 def run_quarterly_correlation_change_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly mean correlation and its change, for every couple of pairs."""
-    daily = rollups.daily_candles(candles(spark, data_dir))
-    return correlation.quarterly_correlation_change(correlation.monthly_correlation(daily))
+    return correlation.quarterly_correlation_change(_all_pairs_correlation(spark, data_dir))
 
 
 # Reports --------------------------------------------------------------------------------------
