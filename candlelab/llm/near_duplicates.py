@@ -120,7 +120,8 @@ def in_meetings(members: DataFrame) -> DataFrame:
     """Cluster classes by the meeting of two blocks that they take part in, as ``meeting_key, is_left, one_block``."""
     one_block = F.col("meeting.col2") == F.col("meeting.col3")
     rows = members.select(*[c for c in members.columns if c != "meeting"], one_block.alias("one_block"), F.xxhash64("meeting").alias("meeting_key"))
-    return rows.repartition("meeting_key").sortWithinPartitions("meeting_key")
+    # In order of ids, groups found in several meetings are linked through the same class, and their links coincide.
+    return rows.repartition("meeting_key").sortWithinPartitions("meeting_key", "doc_id")
 
 
 def forest(signatures: np.ndarray, is_left: np.ndarray | None, collisions: int, confirm: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
