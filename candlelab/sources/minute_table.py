@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
@@ -30,11 +30,46 @@ STORED_SCHEMA = StructType(
 )
 
 
+PARTS = ("pair_id", "year")
+
+
 def _write(candles: DataFrame, store: TableStore, run_id: str | None) -> DataFrame:
-    path = store.write(_stored_layout(candles), MINUTE_TABLE, run_id, sort_by=("open_time",), partition_by=("pair_id", "year"))
+    path = store.write(_stored_layout(candles), MINUTE_TABLE, run_id, sort_by=("open_time",), partition_by=PARTS)
     return store.read_path(path, STORED_SCHEMA).select(*MINUTE_COLUMNS)
 
 
+def _in_parts(rows: DataFrame) -> Column:
+    """A filter on the pair-years that ``rows`` touch; it reads folder columns alone, so that other folders are skipped."""
+    part = F.concat_ws("/", "year", "pair_id")
+    # At most one entry per stored folder.
+    return part.isin([r[0] for r in rows.select(part).distinct().collect()])
+
+
+def _change_parts(candles: DataFrame, store: TableStore, run_id: str | None, keep_stored: bool) -> DataFrame:
+    """Add cleaned candles to the stored table and rewrite only the pair-years in which something changes.
+
+    For minutes that both have, the stored candle stays with ``keep_stored``; otherwise the new one replaces it.
+    """
+    key = ["pair_id", "open_time"]
+    columns = [*MINUTE_COLUMNS, "year"]
+    # Used for the filters below and for the write; a lost executor's share is computed again.
+    new = _stored_layout(candles).select(*columns).persist()
+    try:
+        stored = store.read(MINUTE_TABLE, STORED_SCHEMA).select(*columns)
+        met = stored.where(_in_parts(new))
+        changes = new.join(met.select(*key), key, "left_anti") if keep_stored else new.subtract(met)
+        changed = _in_parts(changes)
+        old, fresh = stored.where(changed), new.where(changed)
+        if keep_stored:
+            fresh = fresh.join(old.select(*key), key, "left_anti")
+        else:
+            old = old.join(fresh.select(*key), key, "left_anti")
+        store.write_parts(old.unionByName(fresh), MINUTE_TABLE, PARTS, run_id, sort_by=("open_time",))
+    finally:
+        new.unpersist()
+    return read_minute_table(store)
+
+
 def read_minute_table(store: TableStore) -> DataFrame:
     """The stored minute table with its table columns (the ``year`` folder column dropped)."""
     return store.read(MINUTE_TABLE, STORED_SCHEMA).select(*MINUTE_COLUMNS)
@@ -45,19 +80,6 @@ def load_minute_candles(raw: DataFrame, store: TableStore, run_id: str | None =
     return _write(clean_candles(raw), store, run_id)
 
 
-def merge_minute_candles(current: DataFrame, batch_raw: DataFrame) -> DataFrame:
-    """Upsert a batch of raw candle rows into a minute table by ``(pair_id, open_time)``.
-
-    The batch is cleaned by the same rules as a full load (repeats once, minutes
-    with differing rows left out); its kept minutes replace the table's rows
-    with the same key, and all other table rows stay. Merging the same batch
-    again gives the same table.
-    """
-    fresh = clean_candles(batch_raw)
-    kept = current.select(*MINUTE_COLUMNS).join(fresh.select("pair_id", "open_time"), ["pair_id", "open_time"], "left_anti")
-    return kept.unionByName(fresh)
-
-
 def feed_candles(closed: DataFrame) -> DataFrame:
     """One candle per pair and minute from finished feed records: the one with the latest event, then capture."""
     measures = F.struct(*[F.col(c) for c in MEASURE_COLUMNS])
@@ -66,16 +88,19 @@ def feed_candles(closed: DataFrame) -> DataFrame:
 
 
 def extend_minute_table(closed: DataFrame, store: TableStore, run_id: str | None = None) -> DataFrame:
-    """Add the minutes that the stored table lacks from finished feed records, and store the result as its new snapshot.
+    """Add the minutes that the stored table lacks from finished feed records.
 
     Minutes that the table has stay as they are, so adding the same records again changes nothing.
     """
-    current = read_minute_table(store)
-    added = feed_candles(closed).join(current.select("pair_id", "open_time"), ["pair_id", "open_time"], "left_anti")
-    return _write(current.unionByName(added), store, run_id)
+    return _change_parts(feed_candles(closed), store, run_id, keep_stored=True)
 
 
 def merge_into_minute_table(batch_raw: DataFrame, store: TableStore, run_id: str | None = None) -> DataFrame:
-    """Merge a batch into the stored minute table and store the result as its new snapshot."""
-    return _write(merge_minute_candles(read_minute_table(store), batch_raw), store, run_id)
+    """Upsert a batch of raw candle rows into the stored minute table by ``(pair_id, open_time)``.
 
+    The batch is cleaned by the same rules as a full load (repeats once, minutes
+    with differing rows left out); its kept minutes replace the table's rows
+    with the same key, and all other table rows stay. Merging the same batch
+    again writes no candle.
+    """
+    return _change_parts(clean_candles(batch_raw), store, run_id, keep_stored=False)

@@ -6,10 +6,17 @@ with ``_SUCCESS``, so the current table is the newest snapshot carrying that
 marker. A run that fails part-way leaves no marker, and readers keep seeing
 the previous snapshot: replacing a table never exposes half a table.
 Nothing is deleted; older snapshots stay until an operator removes them.
+
+A table laid out in folders can also be changed in parts. Such a run writes only
+the folders that change, without the marker, and then a ``manifest=<run id>``
+that names the snapshot holding the current version of every folder. The
+manifest's own marker makes the change visible.
 """
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -29,17 +36,17 @@ class TableStore:
         return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
     def snapshots(self, name: str) -> list[str]:
-        """Finished snapshots of a table, oldest first."""
+        """Finished versions of a table, full snapshots and manifests, oldest first."""
         p, fs = self._fs(f"{self.root}/{name}")
         if not fs.exists(p):
             return []
         done = []
         for status in fs.listStatus(p):
             child = status.getPath()
-            if status.isDirectory() and child.getName().startswith("snapshot="):
+            if status.isDirectory() and child.getName().startswith(("snapshot=", "manifest=")):
                 if fs.exists(child.suffix("/_SUCCESS")):
                     done.append(child.getName())
-        return sorted(done)
+        return sorted(done, key=lambda version: version.split("=", 1)[1])
 
     def current_path(self, name: str) -> str:
         snaps = self.snapshots(name)
@@ -51,7 +58,44 @@ class TableStore:
         return bool(self.snapshots(name))
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        return self.read_path(self.current_path(name), schema)
+        """The current version of a table; one changed in parts also has the column ``snapshot``, unless it is empty."""
+        path = self.current_path(name)
+        if "/manifest=" not in path:
+            return self.read_path(path, schema)
+        folders = [f"{self.root}/{name}/{snapshot}/{folder}" for folder, snapshot in self.parts(name).items()]
+        if not folders and schema is not None:
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read.option("basePath", f"{self.root}/{name}")
+        return (reader.schema(schema) if schema is not None else reader).parquet(*folders)
+
+    def parts(self, name: str) -> dict[str, str]:
+        """The current folders of a table written with ``partition_by``, each with the snapshot that holds it."""
+        path = self.current_path(name)
+        if "/manifest=" in path:
+            return {r.folder: r.snapshot for r in self.spark.read.parquet(path).collect()}
+        return dict.fromkeys(self._folders(path), path.rsplit("/", 1)[1])
+
+    def _folders(self, snapshot_path: str) -> set[str]:
+        """Folders with files in a snapshot, relative to it. Any schema will do, as no file is opened."""
+        files = self.spark.read.schema("part string").parquet(snapshot_path).inputFiles()
+        marker = f"/{snapshot_path.rsplit('/', 1)[1]}/"
+        return {unquote(f).rsplit("/", 1)[0].split(marker, 1)[1] for f in files}
+
+    def write_parts(self, df: DataFrame, name: str, partition_by: tuple[str, ...], run_id: str | None = None, sort_by: tuple[str, ...] = ()) -> None:
+        """Replace the folders that ``df`` has rows for, and leave all others of the table as they are.
+
+        Without rows the new version equals the one before. If another run changes the table meanwhile, the later
+        manifest wins, so let one run at a time change a table.
+        """
+        run_id = run_id or new_run_id()
+        current = self.parts(name)
+        path = f"{self.root}/{name}/snapshot={run_id}"
+        out = df.repartition(*partition_by).sortWithinPartitions(*partition_by, *sort_by)
+        unmarked = out.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        unmarked.partitionBy(*partition_by).parquet(path)
+        current |= dict.fromkeys(self._folders(path), f"snapshot={run_id}")
+        manifest = self.spark.createDataFrame(sorted(current.items()), "folder string, snapshot string")
+        manifest.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/{name}/manifest={run_id}")
 
     def read_path(self, path: str, schema: StructType | None = None) -> DataFrame:
         """Read a snapshot; a ``schema`` also fixes the types of folder columns instead of inferring them."""

@@ -107,3 +107,37 @@ def test_adding_the_same_feed_again_changes_nothing(spark, tmp_path, data_root):
     once = sorted_rows(extend_minute_table(closed, store).collect())
     assert len(once) > load_minute_candles(inputs.candle_rows(spark, data_dir), TableStore(spark, f"{tmp_path}/plain")).count()
     assert sorted_rows(extend_minute_table(closed, store).collect()) == once
+
+
+def test_a_changed_day_rewrites_one_pair_and_year(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    days = [utc(2022, 5, 1), utc(2023, 5, 1), utc(2024, 5, 1)]
+    rows = [candle_rows(spark, [(t, 1.0, 1.0, 1.0, 1.0, 1.0) for t in days], pair) for pair in ("BTC-USDT", "A%B-USDT")]
+    load_minute_candles(rows[0].union(rows[1]), store)
+    base = store.parts(MINUTE_TABLE)
+    assert len(base) == 6
+
+    batch = candle_rows(spark, [(days[0], 1.0, 1.0, 1.0, 1.0, 1.0), (days[1], 2.0, 2.0, 2.0, 2.0, 1.0)], "A%B-USDT")
+    merged = merge_into_minute_table(batch, store)
+    after = store.parts(MINUTE_TABLE)
+    assert [f for f in after if after[f] != base.get(f)] == [f for f in base if "B-USDT/year=2023" in f and "A" in f]
+    closes = {(r.pair_id, r.open_time.year): r.close for r in merged.collect()}
+    assert closes == {(p, y): 2.0 if (p, y) == ("A%B-USDT", 2023) else 1.0 for p in ("BTC-USDT", "A%B-USDT") for y in (2022, 2023, 2024)}
+
+    merge_into_minute_table(batch, store)
+    assert store.parts(MINUTE_TABLE) == after
+    empty = merge_into_minute_table(batch.limit(0), store)
+    assert store.parts(MINUTE_TABLE) == after and empty.count() == 6
+
+
+def test_a_failed_change_stays_invisible(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "n int, part string")
+    store.write(rows, "t", "001", partition_by=("part",))
+    with pytest.raises(Exception):
+        store.write_parts(rows.selectExpr("n + CAST(assert_true(n < 2) AS int) AS n", "part"), "t", ("part",), "002")
+    # The changed folder is stored, but the run ended before its manifest.
+    rows.selectExpr("n + 5 AS n", "part").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").partitionBy("part").parquet(f"{tmp_path}/t/snapshot=003")
+    assert sorted(r.n for r in store.read("t").collect()) == [1, 2]
+    store.write_parts(rows.where("n = 2").selectExpr("n + 7 AS n", "part"), "t", ("part",), "004")
+    assert sorted(r.n for r in store.read("t").collect()) == [1, 9]
