@@ -1,4 +1,4 @@
-"""Candlestick patterns: per-candle labels and monthly counts."""
+"""Candlestick patterns: per-candle labels, monthly counts, and what the price did afterwards."""
 
 from __future__ import annotations
 
@@ -6,8 +6,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from candlelab.functions import pattern_label
+from candlelab.functions import pattern_label, utc_date
 
 
 def candle_patterns(candles: DataFrame, shadow_ratio: float = 5.0) -> DataFrame:
@@ -45,3 +46,27 @@ def monthly_pattern_counts(
         "hammer_count",
         "shooting_star_count",
     ).orderBy("pair_id", "month_start")
+
+
+def pattern_outcomes(candles: DataFrame, minutes: int = 60, shadow_ratio: float = 5.0) -> DataFrame:
+    """Per pair and pattern, the mean return up to the last candle within ``minutes``, and the share that rose.
+
+    Only closes other than NULL and 0 count, for the candle and for the later one; without any, both figures are NULL.
+    ``minutes`` is at most a day. Each day is looked at together with the first minutes of the next, so no task holds a
+    pair's whole history.
+    """
+    micros = F.unix_micros("open_time")
+    day, into_day = utc_date("open_time"), F.pmod(micros, F.lit(86_400_000_000))
+    days = F.when(into_day <= minutes * 60_000_000, F.array(day, F.date_sub(day, 1))).otherwise(F.array(day))
+    rows = candle_patterns(candles, shadow_ratio).select(
+        "pair_id", "pattern", day.alias("own_day"), micros.alias("micros"), F.when(F.col("close") != 0, F.col("close")).alias("close"), F.explode(days).alias("day")
+    )
+    ahead = Window.partitionBy("pair_id", "day").orderBy("micros").rangeBetween(1, minutes * 60_000_000)
+    rows = rows.withColumn("later", F.last("close", ignorenulls=True).over(ahead)).where(F.col("day") == F.col("own_day"))
+    has_outcome = F.col("close").isNotNull() & F.col("later").isNotNull()
+    return rows.groupBy("pair_id", "pattern").agg(
+        F.count(F.lit(1)).alias("candles"),
+        F.count_if(has_outcome).alias("outcomes"),
+        F.avg(F.col("later") / F.col("close") - 1).alias("mean_return"),
+        F.avg((F.col("later") > F.col("close")).cast("double")).alias("share_risen"),
+    )

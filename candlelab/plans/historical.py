@@ -290,6 +290,11 @@ def run_monthly_pattern_counts_all_pairs(spark: SparkSession, data_dir: str) ->
     return patterns.monthly_pattern_counts(minute, pair=None, from_year=2018)
 
 
+def run_pattern_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the price did within the hour after each candle pattern, for every pair."""
+    return patterns.pattern_outcomes(candles(spark, data_dir))
+
+
 def run_busy_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """BTC-USDT days with more than 1.5 times the month's mean daily trade count."""
     activity = rollups.daily_activity(candles(spark, data_dir, pairs=["BTC-USDT"]))

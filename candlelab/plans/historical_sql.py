@@ -319,38 +319,43 @@ RSI_FOLLOW_THROUGH_SQL = _follow_sql("rsi > 70", adjacent=False)
 RSI_FOLLOW_THROUGH_ADJACENT_SQL = _follow_sql("rsi > 70", adjacent=True)
 RSI_FOLLOW_THROUGH_OVERSOLD_SQL = _follow_sql("rsi < 30", adjacent=False)
 
-CANDLE_PATTERNS_SQL = _with(CANDLES_CTE) + """
-SELECT pair_id, open_time, open, high, low, close, body_size,
-       CASE WHEN body_size <= lower_shadow / 2 AND lower_shadow >= 5 * body_size AND upper_shadow <= body_size
-                THEN 'Hammer'
-            WHEN body_size <= upper_shadow / 2 AND upper_shadow >= 5 * body_size AND lower_shadow <= body_size
-                THEN 'Shooting Star'
-            ELSE 'None' END AS pattern
-FROM (SELECT *, abs(close - open) AS body_size,
-             least(open, close) - low AS lower_shadow,
-             high - greatest(open, close) AS upper_shadow
-      FROM candles)"""
+PATTERNS_CTE = """
+patterns AS (
+    SELECT pair_id, open_time, open, high, low, close, body_size,
+           CASE WHEN body_size <= lower_shadow / 2 AND lower_shadow >= 5 * body_size AND upper_shadow <= body_size
+                    THEN 'Hammer'
+                WHEN body_size <= upper_shadow / 2 AND upper_shadow >= 5 * body_size AND lower_shadow <= body_size
+                    THEN 'Shooting Star'
+                ELSE 'None' END AS pattern
+    FROM (SELECT *, abs(close - open) AS body_size,
+                 least(open, close) - low AS lower_shadow,
+                 high - greatest(open, close) AS upper_shadow
+          FROM candles)
+)"""
+
+CANDLE_PATTERNS_SQL = _with(CANDLES_CTE, PATTERNS_CTE) + "\nSELECT * FROM patterns"
 
+PATTERN_OUTCOMES_SQL = _with(CANDLES_CTE, PATTERNS_CTE) + """
+SELECT pair_id, pattern, count(*) AS candles, count(later / own) AS outcomes,
+       avg(later / own - 1) AS mean_return, avg(CASE WHEN later > own THEN 1.0 WHEN later <= own THEN 0.0 END) AS share_risen
+FROM (SELECT pair_id, pattern, nullif(close, 0) AS own,
+             last_value(nullif(close, 0) IGNORE NULLS) OVER (
+                 PARTITION BY pair_id ORDER BY open_time
+                 RANGE BETWEEN INTERVAL 1 MICROSECOND FOLLOWING AND INTERVAL 60 MINUTES FOLLOWING) AS later
+      FROM patterns)
+GROUP BY 1, 2"""
 
 PATTERN_COUNTS_BODY = """
 SELECT pair_id, CAST(year(month_start) AS INTEGER) AS year, CAST(month(month_start) AS INTEGER) AS month,
        month_start,
        count(*) FILTER (WHERE pattern = 'Hammer') AS hammer_count,
        count(*) FILTER (WHERE pattern = 'Shooting Star') AS shooting_star_count
-FROM (SELECT pair_id, CAST(date_trunc('month', CAST(timezone('UTC', open_time) AS DATE)) AS DATE) AS month_start,
-             CASE WHEN abs(close - open) <= (least(open, close) - low) / 2
-                       AND least(open, close) - low >= 5 * abs(close - open)
-                       AND high - greatest(open, close) <= abs(close - open) THEN 'Hammer'
-                  WHEN abs(close - open) <= (high - greatest(open, close)) / 2
-                       AND high - greatest(open, close) >= 5 * abs(close - open)
-                       AND least(open, close) - low <= abs(close - open) THEN 'Shooting Star'
-                  ELSE 'None' END AS pattern
-      FROM candles
-      WHERE year(timezone('UTC', open_time)) >= 2018 {extra})
+FROM (SELECT *, CAST(date_trunc('month', CAST(timezone('UTC', open_time) AS DATE)) AS DATE) AS month_start FROM patterns)
+WHERE month_start >= DATE '2018-01-01' {extra}
 GROUP BY pair_id, month_start"""
 
-MONTHLY_PATTERN_COUNTS_SQL = _with(CANDLES_CTE) + PATTERN_COUNTS_BODY.format(extra="AND pair_id = 'BTC-USDT'")
-MONTHLY_PATTERN_COUNTS_ALL_PAIRS_SQL = _with(CANDLES_CTE) + PATTERN_COUNTS_BODY.format(extra="")
+MONTHLY_PATTERN_COUNTS_SQL = _with(CANDLES_CTE, PATTERNS_CTE) + PATTERN_COUNTS_BODY.format(extra="AND pair_id = 'BTC-USDT'")
+MONTHLY_PATTERN_COUNTS_ALL_PAIRS_SQL = _with(CANDLES_CTE, PATTERNS_CTE) + PATTERN_COUNTS_BODY.format(extra="")
 
 BUSY_DAYS_SQL = _with(CANDLES_CTE, DAILY_CTE) + """
 SELECT pair_id, date, total_num_trades, avg_month_trades

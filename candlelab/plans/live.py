@@ -231,6 +231,16 @@ def run_stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_stream_table(spark, sink, windows.price_alerts(_decoded(spark, data_dir)).schema, batches=False)
 
 
+def run_archive_live_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every candle message of the topics once, without the producer's repeats."""
+    run = LiveRun(spark)
+    path, records = run.table("candle_archive"), topic_stream(spark, data_dir)
+    _drain(jobs.start_candle_archive(records, path, run.checkpoint("archive"), trigger="available_now"))
+    schema = topics.decode_candles(records).schema
+    stored = read_stream_table(spark, path, StructType([schema[c] for c in jobs.ARCHIVE_COLUMNS]), batches=False)
+    return stored.select(*jobs.ARCHIVE_COLUMNS)
+
+
 def run_stream_taker_surges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live taker turnover per window with the count of records above the window mean."""
     run = LiveRun(spark)

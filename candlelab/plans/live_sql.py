@@ -145,6 +145,13 @@ decoded AS (
 DECODE_TOPIC_RECORDS_SQL = "WITH" + DECODED_CTE + """
 SELECT * EXCLUDE ("timestamp") FROM decoded"""
 
+# The same decoding, over one record for each message.
+ARCHIVE_LIVE_CANDLES_SQL = """WITH messages AS (
+    SELECT topic, key, value, min("partition") AS "partition", min("offset") AS "offset", min("timestamp") AS "timestamp"
+    FROM kafka_candles GROUP BY topic, key, value
+),""" + DECODED_CTE.replace("FROM kafka_candles", "FROM messages") + """
+SELECT * EXCLUDE ("partition", "offset", "timestamp") FROM decoded WHERE open_time IS NOT NULL"""
+
 TOPIC_RECORD_REPEATS_SQL = """
 SELECT topic, key, value, count(*) AS copies, min("offset") AS first_offset, max("offset") AS last_offset,
        count(DISTINCT "partition") AS partitions

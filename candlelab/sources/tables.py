@@ -57,20 +57,20 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return bool(self.snapshots(name))
 
-    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """The current version of a table; one changed in parts also has the column ``snapshot``, unless it is empty."""
-        path = self.current_path(name)
+    def read(self, name: str, schema: StructType | None = None, version: str | None = None) -> DataFrame:
+        """The current version of a table, or the one named; if it was changed in parts, it may have a column ``snapshot`` too."""
+        path = f"{self.root}/{name}/{version}" if version else self.current_path(name)
         if "/manifest=" not in path:
             return self.read_path(path, schema)
-        folders = [f"{self.root}/{name}/{snapshot}/{folder}" for folder, snapshot in self.parts(name).items()]
+        folders = [f"{self.root}/{name}/{snapshot}/{folder}" for folder, snapshot in self.parts(name, version).items()]
         if not folders and schema is not None:
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read.option("basePath", f"{self.root}/{name}")
         return (reader.schema(schema) if schema is not None else reader).parquet(*folders)
 
-    def parts(self, name: str) -> dict[str, str]:
-        """The current folders of a table written with ``partition_by``, each with the snapshot that holds it."""
-        path = self.current_path(name)
+    def parts(self, name: str, version: str | None = None) -> dict[str, str]:
+        """The folders of a table written with ``partition_by``, each with the snapshot that holds its current version."""
+        path = f"{self.root}/{name}/{version}" if version else self.current_path(name)
         if "/manifest=" in path:
             return {r.folder: r.snapshot for r in self.spark.read.parquet(path).collect()}
         return dict.fromkeys(self._folders(path), path.rsplit("/", 1)[1])

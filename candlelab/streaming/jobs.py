@@ -14,18 +14,23 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.window import Window
 
 from candlelab.functions import utc_date
 from candlelab.operators import windows
 from candlelab.sources.feed import DEFAULT_TOPIC, route_candles
-from candlelab.sources.topics import decode_candles
-from candlelab.streaming.sinks import apply_trigger, write_batch, write_stream_table
+from candlelab.sources.topics import decode_candles, message_id
+from candlelab.streaming.compaction import Compactor, with_batch_id
+from candlelab.streaming.sinks import apply_trigger, has_path, write_batch, write_stream_table
 
 STATISTICS_TABLE = "real_time_statistics_fix"
 TURNOVER_TABLE = "real_time_volume_stats"
 
+ARCHIVE_COLUMNS = [
+    "topic", "pair_id", "event_time", "open_time", "open", "high", "low", "close", "volume", "quote_asset_volume",
+    "num_trades", "taker_base_asset_volume", "taker_quote_asset_volume",
+]
+
 
 def _decoded(records: DataFrame, delay: str) -> DataFrame:
     rows = decode_candles(records).where(F.col("open_time").isNotNull())
@@ -40,16 +45,23 @@ def start_window_statistics(
     delay: str = "10 minutes",
     trigger: str = "5 minutes",
     latest_only: bool = False,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Per pair and window statistics, bands and trend, appended per batch.
 
     Every message counts and changed windows are appended in update mode. With
     ``latest_only`` the job first keeps the newest update of each pair-minute;
     that chain of two aggregations runs in append mode, so each window is
-    written once, when the watermark has passed it.
+    written once, when the watermark has passed it. With ``compact_every`` the
+    table is reduced to its current rows after so many batches.
     """
     stats = windows.window_statistics(_decoded(records, delay), size, latest_only=latest_only)
-    return write_stream_table(stats, table_path, checkpoint, "append" if latest_only else "update", trigger)
+    compactor = _compactor(stats, table_path, ["window_start", "pair_id"], compact_every)
+    return write_stream_table(stats, table_path, checkpoint, "append" if latest_only else "update", trigger, compactor=compactor)
+
+
+def _compactor(rows: DataFrame, path: str, key: list[str], every: int | None) -> Compactor | None:
+    return Compactor(rows.sparkSession, path, rows.schema, key, every=every) if every else None
 
 
 def start_window_turnover(
@@ -59,10 +71,40 @@ def start_window_turnover(
     size: str = "5 minutes",
     delay: str = "10 minutes",
     trigger: str = "5 minutes",
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Total and mean quote turnover per window across all topics, appended per batch in update mode."""
     turnover = windows.window_turnover(_decoded(records, delay), size)
-    return write_stream_table(turnover, table_path, checkpoint, "update", trigger)
+    compactor = _compactor(turnover, table_path, ["window_start"], compact_every)
+    return write_stream_table(turnover, table_path, checkpoint, "update", trigger, compactor=compactor)
+
+
+def start_candle_archive(records: DataFrame, table_path: str, checkpoint: str, trigger: str = "5 minutes") -> StreamingQuery:
+    """Keep every candle message once, however often and however late the producer repeats it.
+
+    Copies of a message name the same candle minute, so each batch is compared only with the stored messages of its own
+    days. The stream keeps no state, and a retried batch replaces what it wrote before. Messages without a readable candle
+    time are left out. ``ARCHIVE_COLUMNS`` are the columns for readers.
+    """
+    rows = decode_candles(records, message_id=message_id()).where(F.col("open_time").isNotNull())
+    rows = rows.select(*ARCHIVE_COLUMNS, "message_id", utc_date("open_time").alias("day"))
+    schema = with_batch_id(rows.schema)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.dropDuplicates(["day", "message_id"]).persist()
+        # At most one folder per day, however many messages it has.
+        folders = [f"{table_path}/day={r.day}" for r in batch.select("day").distinct().collect()]
+        folders = [f for f in folders if has_path(batch.sparkSession, f)]
+        new = batch
+        if folders:
+            stored = batch.sparkSession.read.schema(schema).option("basePath", table_path).parquet(*folders)
+            earlier = stored.where(F.col("batch_id") < batch_id).select("day", "message_id")
+            new = batch.join(earlier, ["day", "message_id"], "left_anti")
+        # A task writes one topic's messages of one day.
+        write_batch(new.repartition("day", "topic"), table_path, batch_id, partition_by=("day",))
+        batch.unpersist()
+
+    return write_stream_table(rows, table_path, checkpoint, "append", trigger, on_batch=on_batch)
 
 
 def start_price_alerts(
@@ -187,20 +229,25 @@ def start_taker_surges(
         F.to_date(F.col("window.start")).alias("window_day"),
     )
 
-    schema = StructType([*hist.schema.fields, StructField("batch_id", LongType())])
+    schema = with_batch_id(hist.schema)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # Kept while in use, so the stateful aggregation behind ``batch`` runs once per micro-batch.
         batch = batch.persist()
         # A day is at most one folder name, however many records it has.
-        days = [r.window_day for r in batch.select("window_day").distinct().collect()]
+        spans = batch.groupBy("window_day").agg(F.min("window_start").alias("first"), F.max("window_start").alias("last")).collect()
+        days = [r.window_day for r in spans]
         if days:
-            # Spread by value: a live batch holds a few windows of one day.
-            write_batch(batch.repartition("window_start", "value"), histogram_path, batch_id, partition_by=("window_day",))
+            # A live batch holds a few windows of one day, or of two at midnight, and is spread by value. A job that catches up
+            # writes one file a day.
+            spread = ["window_start", "value"] if len(days) <= 2 else ["window_day"]
+            write_batch(batch.repartition(*spread), histogram_path, batch_id, partition_by=("window_day",))
             folders = [f"{histogram_path}/window_day={day}" for day in days]
             stored = batch.sparkSession.read.schema(schema).option("basePath", histogram_path).parquet(*folders)
             changed = batch.select("window_start").distinct()
-            history = stored.where(F.col("batch_id") <= batch_id).join(changed, "window_start")
+            # Reaches the scan, which skips the files of the day's other hours.
+            in_span = F.col("window_start").between(min(r.first for r in spans), max(r.last for r in spans))
+            history = stored.where((F.col("batch_id") <= batch_id) & in_span).join(changed, "window_start")
             current = history.groupBy("window_start", "window_end", "value").agg(F.max_by("copies", "batch_id").alias("copies"))
             write_batch(surges_from_histogram(current), table_path, batch_id)
         batch.unpersist()

@@ -13,7 +13,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
+
+from candlelab.streaming.compaction import ROWS, Compactor, compacted_store, last_batch_in, with_batch_id
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
@@ -42,11 +44,13 @@ def write_stream_table(
     trigger: str = "5 minutes",
     name: str | None = None,
     on_batch: Callable[[DataFrame, int], None] | None = None,
+    compactor: Compactor | None = None,
 ) -> StreamingQuery:
     """Start a query that appends each micro-batch's output rows to the table at ``path``.
 
     ``mode="update"`` appends the windows changed in each batch; ``"append"``
     only final windows. A checkpoint is required: restarts resume from it.
+    A ``compactor`` reduces the table to its current rows from time to time.
     """
     if not checkpoint:
         raise ValueError("a checkpoint location is required")
@@ -56,6 +60,8 @@ def write_stream_table(
             on_batch(batch, batch_id)
         else:
             write_batch(batch, path, batch_id)
+        if compactor is not None:
+            compactor.after_batch(batch_id)
 
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
     if name:
@@ -63,17 +69,29 @@ def write_stream_table(
     return apply_trigger(writer, trigger).start()
 
 
+def has_path(spark: SparkSession, path: str) -> bool:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
 def read_stream_table(spark: SparkSession, path: str, schema: StructType, batches: bool = True) -> DataFrame:
     """A live job's table with the columns its job writes; empty while the job has written nothing.
 
-    ``batches`` adds the ``batch_id`` column that ``write_batch`` stores.
+    ``batches`` adds the ``batch_id`` column that ``write_batch`` stores. Of a compacted table, these are the compacted rows
+    and those of later batches.
     """
     if batches:
-        schema = StructType([*schema.fields, StructField("batch_id", LongType())])
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        schema = with_batch_id(schema)
+    if not has_path(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    appended = spark.read.schema(schema).parquet(path)
+    store = compacted_store(spark, path)
+    versions = store.snapshots(ROWS) if batches else []
+    if not versions:
+        return appended
+    # Both halves belong to one version, even if the job finishes another compaction meanwhile.
+    compacted = store.read(ROWS, schema, version=versions[-1]).select(*schema.names)
+    return compacted.unionByName(appended.where(F.col("batch_id") > last_batch_in(versions[-1])))
 
 
 def newest_rows(table: DataFrame, key: Sequence[str]) -> DataFrame:

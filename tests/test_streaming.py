@@ -13,7 +13,8 @@ from candlelab.plans import live
 from candlelab.schema import FEED_MESSAGE_SCHEMA, KAFKA_RECORD_SCHEMA
 from candlelab.sources.topics import decode_candles, read_candle_stream
 from candlelab.streaming import jobs
-from candlelab.streaming.sinks import newest_rows, write_batch
+from candlelab.streaming.compaction import Compactor
+from candlelab.streaming.sinks import newest_rows, read_stream_table, write_batch
 from tests.conftest import sorted_rows
 
 BASE = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -250,3 +251,47 @@ def test_band_breakouts_take_the_latest_earlier_bands_once(spark, tmp_path):
     assert run(first) == ({2: day}, 1)
     later = day + dt.timedelta(3)
     assert run([(6, "A-USDT", 12, 1, 7.0), (7, "A-USDT", 12, 1, 6.0)]) == ({2: day, 6: later}, 2)
+
+
+def test_compaction_keeps_current_rows_and_few_files(spark, tmp_path):
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    batches = [[_record(i, m, 10.0 + i, topic=t)] for i, (m, t) in enumerate([(0, "btc-usdt"), (1, "btc-usdt"), (2, "eth-usdt"), (3, "btc-usdt"), (6, "btc-usdt"), (7, "eth-usdt"), (8, "btc-usdt")])]
+    schema = windows.window_statistics(decode_candles(spark.createDataFrame(batches[0], KAFKA_RECORD_SCHEMA))).schema
+
+    def run():
+        jobs.start_window_statistics(_stream(spark, src), out, ck, trigger="available_now", compact_every=2).awaitTermination()
+        return read_stream_table(spark, out, schema)
+
+    _write_files(spark, src, batches[:5])
+    stored = run()
+    _write_files(spark, f"{src}/later", batches[5:])
+    stored = run()
+    expected = windows.window_statistics(decode_candles(spark.read.option("recursiveFileLookup", "true").parquet(src)))
+    current = newest_rows(stored, ["window_start", "pair_id"])
+    assert sorted_rows(current.select(*schema.names).collect()) == sorted_rows(expected.select(*schema.names).collect())
+    # Fewer rows and folders than batches: outdated ones are gone.
+    assert stored.count() <= expected.count() + 2
+    assert len(list((tmp_path / "out").glob("batch_id=*"))) < len(batches)
+
+    # A batch tried again after its compaction is not counted twice.
+    before = sorted_rows(stored.collect())
+    last = stored.agg(F.max("batch_id")).first()[0]
+    compactor = Compactor(spark, out, schema, ["window_start", "pair_id"])
+    compactor.compact(last)
+    compactor.compact(last)
+    after = read_stream_table(spark, out, schema)
+    assert sorted_rows(newest_rows(after, ["window_start", "pair_id"]).collect()) == sorted_rows(current.collect())
+    assert after.count() == expected.count() <= len(before)
+
+
+def test_archive_keeps_each_message_once_across_batches_and_restarts(spark, tmp_path):
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    one, other = _record(0, 0, 10.0), _record(1, 0, 10.0, second=2)
+    repeat, much_later = (*one[:4], 7, *one[5:]), (*one[:4], 99, BASE + dt.timedelta(days=40), 0)
+    no_key, unreadable = (None, *one[1:4], 8, *one[5:]), (one[0], b"{", *one[2:4], 9, *one[5:])
+    _write_files(spark, src, [[one, repeat], [other, no_key, unreadable], [_record(3, 60 * 24 * 30, 5.0)], [repeat]])
+    jobs.start_candle_archive(_stream(spark, src), out, ck, trigger="available_now").awaitTermination()
+    _write_files(spark, f"{src}/later", [[much_later, no_key]])
+    jobs.start_candle_archive(_stream(spark, src), out, ck, trigger="available_now").awaitTermination()
+    rows = spark.read.parquet(out).select("event_time", "close").collect()
+    assert sorted(r.close for r in rows) == [5.0, 10.0, 10.0, 10.0] and sum(r.event_time is None for r in rows) == 1
