@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlelab import session
 from candlelab.schema import TAGGED_CANDLE_SCHEMA
 
 
@@ -28,3 +29,10 @@ def daily_closes(spark: SparkSession, closes: list[float | None], start: dt.date
     """A daily table with consecutive dates and the given closes."""
     rows = [(pair, start + dt.timedelta(days=i), c, c) for i, c in enumerate(closes)]
     return spark.createDataFrame(rows, "pair_id string, date date, daily_close double, daily_average double")
+
+
+def mount_warehouse(spark, folder, monkeypatch) -> None:
+    """Let ``spark`` look like a cluster's session that keeps tables and checkpoints in plain folders under ``folder``."""
+    settings = {"spark.sql.warehouse.dir": f"file:{folder}/warehouse", "spark.checkpoint.dir": f"{folder}/checkpoints"}
+    monkeypatch.setattr(session, "_conf", lambda _, key: settings.get(key))
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://host:7077")
