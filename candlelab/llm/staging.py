@@ -23,14 +23,18 @@ def stage_path(df: DataFrame, label: str) -> str:
     return f"{checkpoint_root(df.sparkSession)}/staged/{label}-{new_run_id()}"
 
 
-def stage(df: DataFrame, label: str) -> DataFrame:
+def stage(df: DataFrame, label: str, file_rows: int | None = None) -> DataFrame:
     """Write ``df`` once to shared storage and return it read back.
 
     Later steps restart from the files, not from lost executors. The folder stays, as results read from it
     lazily; remove old ones with the checkpoint folder's own retention.
+
+    Spark unpacks up to 4,096 rows of a file at once. Where rows are very large, ``file_rows`` keeps files, and so the
+    memory of their readers, small.
     """
     path = stage_path(df, label)
-    df.write.option("compression", "zstd").parquet(path)
+    writer = df.write.option("compression", "zstd")
+    (writer.option("maxRecordsPerFile", file_rows) if file_rows else writer).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -27,6 +27,8 @@ from candlelab.llm.staging import stage
 
 # A block of documents is closed once it has this many tokens of the second vocabulary.
 BLOCK_TOKENS = 150_000
+# Blocks in a stored file. A task that reads them holds a whole file's blocks in memory.
+FILE_BLOCKS = 16
 # So many ends around a stretch's middle are tried before all of them are looked at.
 _NEAR_TRIES = 8
 
@@ -234,7 +236,7 @@ def align_tokenizers(docs: DataFrame, first: str, second: str, with_groups: bool
     Null and empty texts, and texts that the pieces cannot spell out, have no tokens: their numbers are 0 and the
     strings empty. Repeated rows are aligned and counted each, extra columns are ignored, and an empty table gives no rows.
     """
-    blocks = stage(align_texts(docs, first, second, with_groups), "aligned-texts")
+    blocks = stage(align_texts(docs, first, second, with_groups), "aligned-texts", FILE_BLOCKS)
     counts = stage(count_pairs(blocks), "pair-counts")
     entries = blocks.select("block", F.explode("pairs").alias("pair")).join(counts, "pair")
     ranked = entries.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("pair", "n_docs", F.col("is_top").cast("long").alias("top")))).alias("ranked"))

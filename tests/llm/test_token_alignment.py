@@ -7,9 +7,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from candlelab.llm import token_alignment
+from candlelab.llm import staging, token_alignment
 from candlelab.llm.encoding import byte_characters, tokenizer_file
 from candlelab.llm.token_alignment import align_tokenizers, run_token_alignment, shared_cuts
 from tests.llm.conftest import documents
@@ -83,6 +84,21 @@ def test_odd_texts(spark, monkeypatch):
     assert {r.n_links for r in align_tokenizers(docs.where("doc_id < 2"), FIRST, SECOND).collect()} == {0}
 
 
+def test_readers_hold_few_blocks(spark, monkeypatch):
+    stored = {}
+
+    def stage(df, label, *options):
+        stored[label] = staging.stage(df, label, *options)
+        return stored[label]
+
+    monkeypatch.setattr(token_alignment, "stage", stage)
+    monkeypatch.setattr(token_alignment, "BLOCK_TOKENS", 1)  # so that every text fills a block
+    texts = [f"the cat sat {i} times" for i in range(40)]
+    check(align_tokenizers(documents(spark, *texts).coalesce(1), FIRST, SECOND).collect(), [*enumerate(texts)])
+    files = stored["aligned-texts"].groupBy(F.input_file_name()).count().collect()
+    assert sorted(r["count"] for r in files) == [8, 16, 16]
+
+
 def test_cuts_far_from_the_middle():
     rng = np.random.default_rng(1)
     for _ in range(200):
