@@ -88,6 +88,20 @@ def test_decode_is_all_or_nothing(spark):
         assert r.open_time is None and r.open is None and r.num_trades is None
 
 
+def test_decode_keeps_odd_records(spark):
+    # Made-up values: nothing in them, keys of another case, a repeated key, a number too large for an integer.
+    values = ["{}", None, "", "null", '{"Open": "x", "open": 1.5}', '{"open": "x", "open": 2}', '{"num_trades": 9223372036854775808}', '{"open": 3}', '{"open": 3}']
+    rows = topics.decode_candles(_records(spark, values, keys=[b"5", None, b"", *[b"5"] * 6])).orderBy("offset").collect()
+    assert [r.open for r in rows] == [None, None, None, None, 1.5, 2.0, None, 3.0, 3.0]
+    assert [r.event_time is None for r in rows] == [False, True, True, *[False] * 6]
+    assert all(r.pair_id == "BTC-USDT" and r.open_time is None and r.num_trades is None for r in rows)
+
+
+def test_decode_takes_all_fields_out_of_a_value_together(spark):
+    plan = topics.decode_candles(_records(spark, ["{}"]))._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.count("try_variant_get(") < len(topics.TOPIC_VALUE_FIELDS)
+
+
 def test_record_repeats(spark):
     recs = _records(spark, ["a", "a", "b"])
     rep = topics.topic_record_repeats(recs).collect()
