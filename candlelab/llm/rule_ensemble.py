op12: count capitals, digits and signs on a short rest of each text

Symptom: scoring the quality of documents spends much of its CPU time on text statistics.
Evidence: five of the ten statistics each went through the whole text with translate, which looks up every character. A profile of the statistics showed these five as their largest part.
Fix: one regular expression first drops the characters that none of the five counts; they then count on what is left. Scores and statistics stay the same, also for null, empty and repeated texts.
Effect: at 0.6 GB of input CPU 500 -> 361 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.61 GB, longest task 28 -> 15 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 3824 -> 1567 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.56 -> 12.56 GB, longest task 84 -> 32 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 308 -> 249 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -7,6 +7,7 @@ expression, so scoring a corpus needs neither Python nor a model file.
 
 from __future__ import annotations
 
+import re
 import string
 from dataclasses import dataclass
 
@@ -25,6 +26,8 @@ STATISTICS = [
     "log_words", "word_length", "distinct_words", "distinct_lines", "line_words",
     "capitals", "digits", "symbols", "stops", "shouts",
 ]
+# The characters that the last five statistics count.
+_COUNTED = [string.ascii_uppercase, string.digits, _SYMBOLS, ".,;:", "!?"]
 
 
 def text_statistics(text: str) -> list[Column]:
@@ -34,13 +37,16 @@ def text_statistics(text: str) -> list[Column]:
     lines = F.array_remove(F.split(value, r"\x20*\n\s*"), "")
     of_text, of_words = F.greatest(F.length(value), F.lit(1)), F.greatest(F.size(words), F.lit(1))
 
+    # A short rest of the text, so that not every count goes through all of it.
+    counted = F.regexp_replace(value, f"[^{re.escape(''.join(_COUNTED))}]+", "")
+
     def share(characters: str) -> Column:
-        return (F.length(value) - F.length(F.translate(value, characters, ""))) / of_text
+        return (F.length(counted) - F.length(F.translate(counted, characters, ""))) / of_text
 
     values = [
         F.log1p(F.size(words)), F.length(F.array_join(words, "")) / of_words, F.size(F.array_distinct(words)) / of_words,
         F.size(F.array_distinct(lines)) / F.greatest(F.size(lines), F.lit(1)), F.log1p(F.size(words) / F.greatest(F.size(lines), F.lit(1))),
-        share(string.ascii_uppercase), share(string.digits), share(_SYMBOLS), share(".,;:"), share("!?"),
+        *map(share, _COUNTED),
     ]
     return [v.cast("double").alias(name) for name, v in zip(STATISTICS, values)]
 

@@ -8,7 +8,7 @@ import zlib
 
 import pytest
 
-from candlelab.llm.rule_ensemble import STATISTICS, fit_rules, learn_quality, run_quality_scores, score_quality
+from candlelab.llm.rule_ensemble import STATISTICS, fit_rules, learn_quality, run_quality_scores, score_quality, text_statistics
 from tests.llm.conftest import documents
 
 
@@ -53,3 +53,18 @@ def test_small_tables(spark, data_dir, tables, ensemble):
     measured = score_quality(documents(spark, "a", "b"), ensemble)
     assert fit_rules(measured.selectExpr("1 AS label", *STATISTICS)).intercept > 0
     assert score_quality(docs.limit(0), ensemble).collect() == []
+
+
+def test_characters_are_counted_on_a_short_rest_of_the_text(spark):
+    # Made-up texts with every counted character next to ones that patterns treat in a special way.
+    texts = [None, "", "plain words", "A-Z [x] ^y\\z a&&b", "É Ω 🙂 ١ 7!", "#*$%&|<>{}[]\\^~=_@+/.,;:!?\n\tQ9", "Twice!", "Twice!"]
+    docs = documents(spark, *texts)
+    rows = docs.select("text", *text_statistics("text"))
+    assert "translate(coalesce(" not in rows._jdf.queryExecution().optimizedPlan().toString()
+    kinds = {"capitals": "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "digits": "0123456789", "symbols": "#*$%&|<>{}[]\\^~=_@+/", "stops": ".,;:", "shouts": "!?"}
+    found = rows.collect()
+    assert len(found) == len(texts)
+    for r in found:
+        text = r.text or ""
+        for name, characters in kinds.items():
+            assert r[name] == pytest.approx(sum(c in characters for c in text) / max(len(text), 1))
